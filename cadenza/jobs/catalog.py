@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import catalog
+from cadenza.operators import catalog, maintenance
 from cadenza.session import use_utc
 from cadenza.sources.tables import Tables
 
@@ -89,3 +89,12 @@ def user_relations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def object_inventory(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     return catalog.object_inventory(_t(spark, base_dir).objects, limit)
+
+
+def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return maintenance.validate_records(t.tracks, t.users, t.listening_history)
+
+
+def validate_media(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.validate_media(_t(spark, base_dir).objects)
