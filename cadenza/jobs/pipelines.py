@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.functions.time import AS_OF, as_utc
 from cadenza.operators import etl, ingest, retention, rollups
+from cadenza.plans import runs
 from cadenza.session import scratch_path, use_utc
 from cadenza.sources import event_log
 from cadenza.sources.tables import Tables
@@ -167,3 +168,39 @@ WHERE timestamp >= TIMESTAMPTZ '2026-03-31 23:59:59+00' - INTERVAL 7 DAY
   AND timestamp <= TIMESTAMPTZ '2026-03-31 23:59:59+00'
 GROUP BY action
 """
+
+
+def hourly_upload_etl(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Run the hourly upload ETL into a fresh folder and return the staged uploads it wrote."""
+    t = _t(spark, base_dir)
+    out = scratch_path(spark, f"upload-etl-{uuid.uuid4().hex}")
+    paths = runs.hourly_upload_etl(t.objects, t.file_registry, t.users, out, "r0", as_of)
+    return spark.read.parquet(paths["staged"]).select(
+        "s3_path", "original_filename", "file_size", "upload_user_id", "metadata", "processing_status")
+
+
+def catalog_snapshot(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write a dated snapshot of the catalog tables and return their counts and id ranges."""
+    t = _t(spark, base_dir)
+    out = scratch_path(spark, f"catalog-snapshot-{uuid.uuid4().hex}")
+    names = ("users", "artists", "albums", "genres", "tracks", "listening_history")
+    return runs.catalog_snapshot({n: getattr(t, n) for n in names}, out, as_utc(as_of).date())
+
+
+def rollup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the three logs as one batch and refresh the rollup dates they touch."""
+    t = _t(spark, base_dir)
+    root = scratch_path(spark, f"rollup-refresh-{uuid.uuid4().hex}")
+    logs = {n: f"{root}/logs/{n}" for n in ("api_requests", "track_events", "search_events")}
+    new = {n: getattr(t, n) for n in logs}
+    return runs.rollup_refresh(spark, logs, new, f"{root}/rollups", "b0")
+
+
+HOURLY_UPLOAD_ETL_SQL = ("SELECT s3_path, original_filename, file_size, upload_user_id, metadata, processing_status "
+                         "FROM (" + etl._STAGED_SQL + ")")
+
+EVENT_MONTH_SCAN_SQL = """
+SELECT timestamp, month, track_id, artist_id, user_id, action, duration_played_ms, platform
+FROM (""" + ingest.TRACK_EVENT_INGEST_SQL + """)
+WHERE month BETWEEN 202601 AND 202603
+"""

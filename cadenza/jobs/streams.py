@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.operators import etl, ingest, rollups
 from cadenza.session import scratch_path, use_utc
 from cadenza.sources.tables import read_table
 from cadenza.streaming import streams
@@ -65,3 +66,18 @@ def stream_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "staged")).drop("batch").select(
         "s3_path", "original_filename", "file_size", "upload_user_id", "upload_timestamp", "metadata",
         "processing_status")
+
+
+STREAM_ACTIVITY_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', timestamp)) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', timestamp)) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS total_actions,
+       CAST(count(DISTINCT coalesce(user_id, 0)) AS BIGINT) AS active_users,
+       CAST(count(*) FILTER (WHERE action = 'play') AS BIGINT) AS plays,
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE action = 'skip') AS BIGINT) AS skips
+FROM track_events GROUP BY 1, 2
+"""
+STREAM_INGEST_SQL = ingest.TRACK_EVENT_INGEST_SQL
+STREAM_DAILY_ROLLUPS_SQL = rollups.DAILY_TRACK_ROLLUP_SQL
+STREAM_NEW_FILES_SQL = etl.STAGE_UPLOADS_SQL

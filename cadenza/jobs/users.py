@@ -85,3 +85,13 @@ def regional_top_tracks(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Data
 
 def event_quality_check(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     return behavior.event_quality_check(_t(spark, base_dir).track_events, as_of)
+
+
+def user_report(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    t = _t(spark, base_dir)
+    return users.user_report(t.search_events, t.track_events, as_of, days)
+
+
+def user_analytics_bundle(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    t = _t(spark, base_dir)
+    return users.user_analytics_bundle(t.search_events, t.track_events, as_of, days)

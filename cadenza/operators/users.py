@@ -397,3 +397,60 @@ SELECT coalesce(l.user_id, s.user_id) AS user_id, CAST(coalesce(total_plays, 0)
        coalesce(top, CAST([] AS BIGINT[])) AS top_track_ids
 FROM l FULL JOIN s ON l.user_id = s.user_id
 """
+
+
+def _ordered(col_struct: Column) -> Column:
+    return F.sort_array(F.collect_list(col_struct))
+
+
+def user_report(search_events: DataFrame, track_events: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Per user report: stats of the latest 50 searches (CTR as a fraction), active days and
+    sessions over at most 30 days, activity per day, and the top ten tracks with each one's
+    plays as a percentage of the top one."""
+    span = min(days, 30)
+    recent = user_search_history(search_events, as_of, days, 50)
+    searches = recent.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("recent_searches"),
+        F.countDistinct("query").alias("recent_unique_queries"),
+        half_up(F.avg("results_count"), 1).alias("avg_results"),
+        half_up(safe_div(F.count_if(F.col("clicked_result_id") > 0), F.count(F.lit(1))), 3).alias("ctr"))
+    timeline = user_activity_timeline(search_events, track_events, as_of, span)
+    active = F.col("search_count") + F.col("listening_count") > 0
+    days_part = timeline.groupBy("user_id").agg(
+        F.count_if(active).alias("active_days"),
+        F.sum(F.when(active, F.col("session_count")).otherwise(0)).cast("long").alias("total_sessions"),
+        half_up((F.sum("search_count") + F.sum("listening_count")) / F.lit(float(span)), 1).alias("activity_rate"))
+    top = user_top_tracks(track_events, as_of, days, 10)
+    top = top.withColumn("share_of_top", half_up(
+        F.col("plays") / F.max("plays").over(Window.partitionBy("user_id")) * F.lit(100.0), 1))
+    tops = top.groupBy("user_id").agg(_ordered(F.struct("rank", "track_id", "plays", "share_of_top")).alias("t"))
+    j = days_part.join(searches, "user_id", "full").join(tops, "user_id", "full")
+    return j.select(
+        "user_id", F.coalesce("recent_searches", F.lit(0)).cast("long").alias("recent_searches"),
+        F.coalesce("recent_unique_queries", F.lit(0)).cast("long").alias("recent_unique_queries"),
+        F.coalesce("avg_results", F.lit(0.0)).alias("avg_results"), F.coalesce("ctr", F.lit(0.0)).alias("ctr"),
+        F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"),
+        F.coalesce("total_sessions", F.lit(0)).cast("long").alias("total_sessions"),
+        F.coalesce("activity_rate", F.lit(0.0)).alias("activity_rate"),
+        F.coalesce("t", F.array().cast("array<struct<rank:int,track_id:bigint,plays:bigint,share_of_top:double>>"))
+        .alias("top_tracks"))
+
+
+def user_analytics_bundle(search_events: DataFrame, track_events: DataFrame, as_of=AS_OF,
+                          days: int = 30) -> DataFrame:
+    """One nested record per user: activity stats, top tracks, daily timeline and search history.
+
+    Each section is a small, bounded list per user (10 tracks, ``days``
+    dates, 50 searches) built with ``collect_list`` and ordered by rank or date.
+    """
+    stats = user_activity_stats(search_events, track_events, as_of, days)
+    stats = stats.select("user_id", F.struct(*[c for c in stats.columns if c != "user_id"]).alias("activity"))
+    top = user_top_tracks(track_events, as_of, days, 10).groupBy("user_id").agg(
+        _ordered(F.struct("rank", "track_id", "artist_id", "plays", "total_duration_ms")).alias("top_tracks"))
+    timeline = user_activity_timeline(search_events, track_events, as_of, days).groupBy("user_id").agg(
+        _ordered(F.struct("date", "search_count", "listening_count", "session_count")).alias("timeline"))
+    history = user_search_history(search_events, as_of, days, 50).groupBy("user_id").agg(
+        _ordered(F.struct("rank", "timestamp", "query", "results_count", "clicked_result_id",
+                          "clicked_result_type", "search_type")).alias("search_history"))
+    return (stats.join(top, "user_id", "left").join(timeline, "user_id", "left")
+            .join(history, "user_id", "left"))
