@@ -22,3 +22,16 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
         names.extend(df.columns)
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
+
+
+def attach(small: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join columns of a (possibly huge) dimension onto a small frame such as a top-k.
+
+    ``small`` must have a size bound (a limit); ``key`` must be unique in
+    ``dim``. The dimension is streamed through a semi-join against the
+    broadcast keys of ``small`` (never shuffled), and the at most
+    ``len(small)`` matching rows are broadcast back for the final join.
+    """
+    keys = small.select(key).where(F.col(key).isNotNull()).distinct()
+    matched = dim.join(F.broadcast(keys), key, "left_semi")
+    return small.join(F.broadcast(matched), key, how)

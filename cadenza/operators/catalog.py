@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.frames import attach
 from cadenza.functions.ranking import top_k, top_k_per_group
 
 
@@ -106,13 +107,12 @@ def catalog_top_tracks(tracks: DataFrame, artists: DataFrame, albums: DataFrame,
     ranked = top_k(tracks.select(F.col("id").alias("track_id"), "title", "popularity", "artist_id",
                                  "album_id", "genre_id"),
                    [F.desc_nulls_first("popularity"), F.asc("track_id")], limit)
-    named = (ranked
-             .join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name")),
-                   "artist_id", "left")
-             .join(albums.select(F.col("id").alias("album_id"), F.col("title").alias("album_title")),
-                   "album_id", "left")
-             .join(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name")),
-                   "genre_id", "left"))
+    named = attach(ranked, artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name")),
+                   "artist_id")
+    named = attach(named, albums.select(F.col("id").alias("album_id"), F.col("title").alias("album_title")),
+                   "album_id")
+    named = attach(named, genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name")),
+                   "genre_id")
     return named.select("rank", "track_id", "title", "popularity", "artist_name", "album_title",
                         "genre_name").orderBy("rank")
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.frames import attach
 from cadenza.functions.numeric import half_up, safe_div
 from cadenza.functions.ranking import check_limit, top_k, top_k_per_group
 from cadenza.functions.time import (AS_OF, as_utc, calendar, period_days, rolling,
@@ -37,7 +38,7 @@ def popular_tracks(track_events: DataFrame, tracks: DataFrame, as_of=AS_OF,
     ranked = top_k(agg, [F.desc("play_count"), F.desc("unique_listeners"),
                          F.asc("track_id"), F.asc("artist_id")], limit)
     titles = tracks.select(F.col("id").alias("track_id"), "title")
-    return ranked.join(titles, "track_id", "left").select(
+    return attach(ranked, titles, "track_id").select(
         "rank", "track_id", "artist_id",
         F.coalesce("title", F.concat(F.lit("Track "), F.col("track_id").cast("string"))).alias("title"),
         "play_count", "unique_listeners", "total_duration_ms").orderBy("rank")
@@ -81,7 +82,7 @@ def popular_artists(track_events: DataFrame, artists: DataFrame, as_of=AS_OF,
         F.countDistinct("track_id").alias("unique_tracks"))
     ranked = top_k(agg, [F.desc("total_plays"), F.desc("unique_listeners"), F.asc("artist_id")], limit)
     names = artists.select(F.col("id").alias("artist_id"), "name")
-    return ranked.join(names, "artist_id", "left").select(
+    return attach(ranked, names, "artist_id").select(
         "rank", "artist_id", "name", "total_plays", "unique_listeners", "unique_tracks").orderBy("rank")
 
 

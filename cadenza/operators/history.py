@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.frames import merge_single_rows
+from cadenza.functions.frames import attach, merge_single_rows
 from cadenza.functions.ranking import top_k, top_k_per_group
 from cadenza.functions.time import AS_OF, as_utc, rolling, ts_lit
 
@@ -106,7 +106,11 @@ def top_tracks_detailed(history: DataFrame, tracks: DataFrame, artists: DataFram
     """Most listened tracks, ranked first and named after (late materialization)."""
     m = _track_measures(_listens(history, as_of, days))
     ranked = top_k(m, [F.desc("total_plays"), F.asc("track_id")], limit)
-    return ranked.join(_named_tracks(tracks, artists), "track_id").select(
+    named = attach(attach(ranked, tracks.select(F.col("id").alias("track_id"), "title", "artist_id"),
+                          "track_id", "inner"),
+                   artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name")),
+                   "artist_id", "inner")
+    return named.select(
         "rank", "track_id", "title", "artist_name", "total_plays", "unique_listeners",
         "avg_completion", "total_play_time_ms").orderBy("rank")
 
