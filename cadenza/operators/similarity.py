@@ -36,6 +36,7 @@ from cadenza.functions.time import AS_OF
 from cadenza.operators.common import plays_in, user0
 
 WINDOW_DAYS = 30
+READ_BLOCK = 256
 
 
 def play_counts(track_events: DataFrame, as_of=AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
@@ -118,11 +119,25 @@ FROM r JOIN n ON n.a = r.a WHERE rnk <= 10
 
 
 def recommend_tracks(track_events: DataFrame, as_of=AS_OF, limit: int = 10,
-                     neighbours: int = 10, heavy_listeners: int = 1000) -> DataFrame:
+                     neighbours: int = 10, heavy_listeners: int = 1000,
+                     heavy_tracks: int = 1000) -> DataFrame:
     """Tracks the target's similar users played in the window and the target did not.
 
     A candidate's score is the sum of ``common_tracks`` over the neighbours
-    who played it.
+    who played it. Neighbours with more than ``heavy_tracks`` distinct
+    tracks (the anonymous listener plays most of the catalog) are never
+    expanded per target:
+
+    * tracks of light neighbours are expanded and scored exactly, adding
+      the weights of heavy neighbours who also played them (a lookup);
+    * the remaining candidates are played by heavy neighbours only. Their
+      score depends only on which heavy neighbours played them, so the
+      tracks of each distinct heavy-neighbour set are split into classes by
+      that subset, ranked by id once per class (with a partial limit before
+      the shuffle), and a target reads only the first
+      ``limit + |own tracks| + |light candidates|`` of each class: a
+      heavy-only track beyond that position has at least ``limit`` tracks of
+      equal or higher score before it.
     """
     near = similar_users(track_events, as_of, neighbours, heavy_listeners=heavy_listeners).select(
         F.col("user_id").alias("a"), F.col("similar_user_id").alias("b"),
@@ -130,10 +145,42 @@ def recommend_tracks(track_events: DataFrame, as_of=AS_OF, limit: int = 10,
     counts = play_counts(track_events, as_of)
     theirs = counts.select(F.col("user_id").alias("b"), "track_id")
     mine = counts.select(F.col("user_id").alias("a"), "track_id")
-    cand = (near.join(theirs, "b").join(mine, ["a", "track_id"], "left_anti")
-            .groupBy("a", "track_id").agg(F.sum("w").cast("long").alias("score")))
+    heavy_users = (counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > heavy_tracks).select(F.col("user_id").alias("b")))
+    near_heavy = near.join(heavy_users, "b", "left_semi")
+    near_light = near.join(heavy_users, "b", "left_anti")
+    heavy_plays = theirs.join(heavy_users, "b", "left_semi")
+
+    light = (near_light.join(theirs, "b").join(mine, ["a", "track_id"], "left_anti")
+             .groupBy("a", "track_id").agg(F.sum("w").alias("lw")))
+    light_heavy = (light.select("a", "track_id").join(near_heavy, "a").join(heavy_plays, ["b", "track_id"])
+                   .groupBy("a", "track_id").agg(F.sum("w").alias("hw")))
+    light_exact = light.join(light_heavy, ["a", "track_id"], "left").select(
+        "a", "track_id", (F.col("lw") + F.coalesce("hw", F.lit(0))).alias("score"))
+
+    sets = near_heavy.groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("g"),
+                                       F.map_from_entries(F.collect_list(F.struct("b", "w"))).alias("wmap"))
+    own = mine.groupBy("a").agg(F.count(F.lit(1)).alias("n_own"))
+    n_light = light.groupBy("a").agg(F.count(F.lit(1)).alias("n_light"))
+    need = (sets.join(own, "a", "left").join(n_light, "a", "left")
+            .withColumn("n_need", F.lit(limit) + F.coalesce("n_own", F.lit(0)) + F.coalesce("n_light", F.lit(0))))
+    n_max = need.agg(F.max("n_need")).first()[0] or 0
+    classes = (sets.select("g").distinct().select("g", F.explode("g").alias("b")).join(heavy_plays, "b")
+               .groupBy("g", "track_id").agg(F.sort_array(F.collect_list("b")).alias("s")))
+    firsts = (top_k_per_group(classes, ["g", "s"], [F.asc("track_id")], n_max, rank_col="r")
+              .withColumn("bucket", F.floor((F.col("r") - 1) / READ_BLOCK)))
+    # A target joins only the rank blocks it needs, so a target needing few
+    # tracks does not read the longest prefix any other target needs.
+    wants = need.withColumn("bucket", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("n_need") - 1) / READ_BLOCK))))
+    heavy_only = (wants.join(firsts, ["g", "bucket"]).where(F.col("r") <= F.col("n_need"))
+                  .select("a", "track_id", F.aggregate("s", F.lit(0).cast("long"),
+                                                       lambda acc, h: acc + F.col("wmap")[h]).alias("score"))
+                  .join(mine, ["a", "track_id"], "left_anti")
+                  .join(light.select("a", "track_id"), ["a", "track_id"], "left_anti"))
+    cand = light_exact.unionByName(heavy_only)
     ranked = top_k_per_group(cand, ["a"], [F.desc("score"), F.asc("track_id")], limit)
-    return ranked.select(F.col("a").alias("user_id"), "rank", "track_id", "score")
+    return ranked.select(F.col("a").alias("user_id"), "rank", "track_id", F.col("score").cast("long").alias("score"))
 
 
 RECOMMEND_TRACKS_SQL = """

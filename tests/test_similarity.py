@@ -18,8 +18,9 @@ def test_heavy_tracks_do_not_change_the_answer(spark, data_root, folder, heavy):
     assert_same(got, duck(base), similarity.SIMILAR_USERS_SQL)
 
 
-def test_recommendations_with_heavy_tracks(spark, data_root):
+@pytest.mark.parametrize("heavy_tracks", [5, 60])
+def test_recommendations_with_heavy_neighbours(spark, data_root, heavy_tracks):
     base = os.path.join(data_root, "sf0.01")
     events = read_table(spark, base, "track_events")
-    got = similarity.recommend_tracks(events, heavy_listeners=5)
+    got = similarity.recommend_tracks(events, heavy_listeners=5, heavy_tracks=heavy_tracks)
     assert_same(got, duck(base), similarity.RECOMMEND_TRACKS_SQL)
