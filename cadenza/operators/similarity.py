@@ -34,6 +34,7 @@ from cadenza.functions.numeric import half_up
 from cadenza.functions.ranking import check_limit, top_k_per_group
 from cadenza.functions.time import AS_OF
 from cadenza.operators.common import plays_in, user0
+from cadenza.session import checkpoint_root
 
 WINDOW_DAYS = 30
 READ_BLOCK = 256
@@ -139,9 +140,12 @@ def recommend_tracks(track_events: DataFrame, as_of=AS_OF, limit: int = 10,
       heavy-only track beyond that position has at least ``limit`` tracks of
       equal or higher score before it.
     """
+    # The neighbour table (at most ``neighbours`` rows per user) is read by
+    # several branches; it is written once to the checkpoint folder.
+    checkpoint_root(track_events.sparkSession)
     near = similar_users(track_events, as_of, neighbours, heavy_listeners=heavy_listeners).select(
         F.col("user_id").alias("a"), F.col("similar_user_id").alias("b"),
-        F.col("common_tracks").alias("w"))
+        F.col("common_tracks").alias("w")).checkpoint(eager=True)
     counts = play_counts(track_events, as_of)
     theirs = counts.select(F.col("user_id").alias("b"), "track_id")
     mine = counts.select(F.col("user_id").alias("a"), "track_id")
