@@ -590,3 +590,9 @@ SELECT r.user_id, CAST(rnk AS INTEGER) AS rank, r.genre_id, g.name, CAST(r.plays
 FROM r LEFT JOIN genres g ON g.id = r.genre_id
 WHERE rnk <= 5
 """
+
+
+def artist_action_counts(artist_events: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Per artist and catalog action (uploads, album creations, ...) over ``days + 1`` calendar dates."""
+    return (artist_events.where(calendar(F.col("timestamp"), as_of, days))
+            .groupBy("artist_id", "action").agg(F.count(F.lit(1)).alias("events")))

@@ -141,3 +141,22 @@ def monitoring_run(users: DataFrame, track_events: DataFrame, user_events: DataF
             os.path.join(out, "retention", name))
     etl.expired_temp_objects(objects, as_of).write.mode("overwrite").parquet(os.path.join(out, "expired_temp"))
     return record
+
+
+def apply_retention(spark: SparkSession, log_root: str, out: str, as_of=AS_OF, years: int = 2) -> DataFrame:
+    """Plan and stage the retention of one month-partitioned log.
+
+    Months are classified from one aggregation: untouched months are left
+    where they are, fully expired months are listed for removal, and only
+    the boundary months (both kept and expired rows) are rewritten, with
+    their kept rows, under ``out/month=<m>``. Returns the per-month actions;
+    swapping the rewritten months in and removing the dropped ones is left
+    to the table's owner, so no data under ``log_root`` is deleted here.
+    """
+    stored = spark.read.parquet(log_root)
+    actions = retention.retention_actions(stored, as_of, years)
+    boundary = actions.where(F.col("action") == "rewrite").select("month")
+    kept = retention.kept_rows(stored.join(F.broadcast(boundary), "month", "left_semi"), as_of, years)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    kept.write.mode("overwrite").partitionBy("month", "batch").parquet(out)
+    return actions
