@@ -76,3 +76,15 @@ def test_multi_entity_search_ranks_each_kind(spark, data_root):
     for r in rows:
         seen.setdefault((r["query"], r["entity"]), []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in seen.values())
+
+
+def test_any_term_pruning_does_not_change_results(spark, data_root):
+    from cadenza.operators import search as S
+    from cadenza.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    docs, tokens = js._index(t)
+
+    def rows(per_term):
+        out = S.multi_entity_search(t.search_events, docs, 10, tokens, per_term)
+        return sorted(tuple(r) for r in out.collect())
+    assert rows(2) == rows(1_000_000)
