@@ -1,4 +1,4 @@
-"""Fuzzy matching against a brute-force reference; ranking properties."""
+"""Fuzzy matching against a brute-force check; ranking properties."""
 
 import os
 import re
