@@ -279,11 +279,14 @@ def register_users(requests: DataFrame, users: DataFrame, max_rounds: int = 100)
                   (F.col("artist_name").isNull() | (F.trim(F.col("artist_name")) == "")))
     state = base.select("request_id", "email", "username", "role", "artist_name",
                         creatable.alias("creatable"), static.alias("outcome")).checkpoint()
-    for _ in range(max_rounds):
+    for _ in range(max_rounds + 1):
         decided = state.where(F.col("outcome").isNotNull())
         open_ = state.where(F.col("outcome").isNull())
         if open_.isEmpty():
             break
+        if _ == max_rounds:
+            raise RuntimeError(f"registration did not settle in {max_rounds} rounds; "
+                               "raise max_rounds for batches with longer conflict chains")
         created = decided.where(F.col("outcome") == "created")
         first_created_email = created.groupBy("email").agg(F.min("request_id").alias("ce"))
         first_created_name = created.groupBy("username").agg(F.min("request_id").alias("cu"))
