@@ -12,17 +12,22 @@ emits targets x listeners pairs. Instead tracks are split by listener count:
 * light tracks (at most ``heavy_listeners`` listeners) are expanded into
   (target, other) pairs; each such track yields at most
   ``heavy_listeners ** 2`` pairs, so the expansion is linear in the data;
-* heavy tracks are never expanded per target. Targets are grouped by their
-  set of heavy seed tracks, and for each distinct set the other users are
-  ranked once by their plays of that set, keeping ``limit + 1`` of them.
-
-The result is exact: a user whose only overlap with the target is through
-heavy tracks has the same score in the set ranking as in the target's
-ranking, and every user ranked above it in the set ranking is also ranked
-above it for the target (light overlap only adds), so it cannot be beyond
-place ``limit + 1`` (one place may be the target itself). Users with light
-overlap are scored exactly from the pair expansion plus a lookup of their
-heavy plays.
+* heavy tracks are never expanded per target. First, each heavy track keeps
+  only its ``per_track`` most frequent listeners; users on those lists are
+  scored exactly. A user on none of the lists of a target's heavy seeds can
+  reach at most the sum of the lists' last counts, so a target whose
+  ``limit``-th user beats that bound is final.
+* only the remaining targets use the second method: targets are grouped by
+  their set of heavy seed tracks, and for each distinct set the other users
+  are ranked once by their plays of that set, keeping ``limit + 1``. This is
+  exact: a user whose only overlap is through heavy tracks has the same
+  score in the set ranking as in the target's ranking, and every user ranked
+  above it there is also ranked above it for the target (light overlap only
+  adds), so it cannot be beyond place ``limit + 1`` (one place may be the
+  target itself).
+
+Users with light overlap are scored exactly from the pair expansion plus a
+lookup of their heavy plays.
 """
 
 from __future__ import annotations
@@ -47,7 +52,7 @@ def play_counts(track_events: DataFrame, as_of=AS_OF, days: int = WINDOW_DAYS) -
 
 
 def similar_users(track_events: DataFrame, as_of=AS_OF, limit: int = 10, seeds: int = 20,
-                  min_common: int = 3, heavy_listeners: int = 1000) -> DataFrame:
+                  min_common: int = 3, heavy_listeners: int = 1000, per_track: int = 200) -> DataFrame:
     """Per target user, the ``limit`` users who played most of the target's seed tracks."""
     check_limit(limit, 1, 50)
     counts = play_counts(track_events, as_of)
@@ -73,20 +78,45 @@ def similar_users(track_events: DataFrame, as_of=AS_OF, limit: int = 10, seeds:
         "a", "b", (F.col("lc") + F.coalesce("hc", F.lit(0))).alias("common"),
         (F.col("lt") + F.coalesce("ht", F.lit(0))).alias("total"))
 
-    # Users whose overlap is through heavy tracks only: one ranking per heavy seed set.
-    target_sets = seed_heavy.groupBy("a").agg(F.sort_array(F.collect_list("s")).alias("g"))
+    order = [F.desc("common"), F.desc("total"), F.asc("b")]
+
+    # Heavy tracks, first pass: each keeps its ``per_track`` most frequent
+    # listeners. A user outside every list of the target's heavy seeds (and
+    # without light overlap) has common_tracks <= the sum of the lists' last
+    # counts, so a target whose ``limit``-th candidate beats that bound (or
+    # whose bound is below ``min_common``) is settled.
+    tops = top_k_per_group(heavy_plays, ["s"], [F.desc("c"), F.asc("b")], per_track, rank_col="r")
+    tails = tops.groupBy("s").agg(
+        F.when(F.count(F.lit(1)) >= per_track, F.min("c")).otherwise(F.lit(0)).alias("tail"))
+    bound = seed_heavy.join(tails, "s").groupBy("a").agg(F.sum("tail").alias("bound"))
+    listed = (seed_heavy.join(tops.select("s", "b"), "s").select("a", "b").distinct()
+              .where(F.col("a") != F.col("b")).join(light_exact.select("a", "b"), ["a", "b"], "left_anti"))
+    listed_exact = (listed.join(seed_heavy, "a").join(heavy_plays, ["b", "s"])
+                    .groupBy("a", "b").agg(F.sum("c").alias("common"), F.count(F.lit(1)).alias("total")))
+    first = top_k_per_group(light_exact.unionByName(listed_exact).where(F.col("common") >= min_common),
+                            ["a"], order, limit)
+    check = (first.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("common").alias("last"))
+             .join(bound, "a", "right"))
+    settled = ((F.col("bound") < min_common) |
+               ((F.coalesce("n", F.lit(0)) >= limit) & (F.col("last") > F.col("bound"))))
+    unsettled = check.where(~settled).select("a")
+
+    # Unsettled targets: one ranking of all listeners per distinct heavy seed set.
+    target_sets = (seed_heavy.join(unsettled, "a", "left_semi")
+                   .groupBy("a").agg(F.sort_array(F.collect_list("s")).alias("g")))
     set_members = target_sets.select("g").distinct().select("g", F.explode("g").alias("s"))
     set_scores = (set_members.join(heavy_plays, "s")
                   .groupBy("g", "b").agg(F.sum("c").alias("common"),
                                          F.count(F.lit(1)).alias("total")))
-    set_top = top_k_per_group(set_scores, ["g"], [F.desc("common"), F.desc("total"), F.asc("b")],
-                              limit + 1).drop("rank")
+    set_top = top_k_per_group(set_scores, ["g"], order, limit + 1).drop("rank")
     heavy_only = (target_sets.join(set_top, "g").where(F.col("a") != F.col("b"))
                   .select("a", "b", "common", "total")
                   .join(light_exact.select("a", "b"), ["a", "b"], "left_anti"))
+    second = top_k_per_group(
+        light_exact.join(unsettled, "a", "left_semi").unionByName(heavy_only)
+        .where(F.col("common") >= min_common), ["a"], order, limit)
 
-    cands = light_exact.unionByName(heavy_only).where(F.col("common") >= min_common)
-    ranked = top_k_per_group(cands, ["a"], [F.desc("common"), F.desc("total"), F.asc("b")], limit)
+    ranked = first.join(unsettled, "a", "left_anti").unionByName(second)
     return ranked.join(seed_n, "a").select(
         F.col("a").alias("user_id"), "rank", F.col("b").alias("similar_user_id"),
         F.col("common").cast("long").alias("common_tracks"),

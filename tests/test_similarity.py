@@ -10,11 +10,11 @@ from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("heavy", [2, 10, 40])
-def test_heavy_tracks_do_not_change_the_answer(spark, data_root, folder, heavy):
+@pytest.mark.parametrize("heavy,per_track", [(2, 3), (2, 200), (10, 1), (40, 20)])
+def test_heavy_tracks_do_not_change_the_answer(spark, data_root, folder, heavy, per_track):
     base = os.path.join(data_root, folder)
     events = read_table(spark, base, "track_events")
-    got = similarity.similar_users(events, heavy_listeners=heavy)
+    got = similarity.similar_users(events, heavy_listeners=heavy, per_track=per_track)
     assert_same(got, duck(base), similarity.SIMILAR_USERS_SQL)
 
 
