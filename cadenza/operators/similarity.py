@@ -51,21 +51,17 @@ def play_counts(track_events: DataFrame, as_of=AS_OF, days: int = WINDOW_DAYS) -
             .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("c")))
 
 
-def materialized_play_counts(track_events: DataFrame, as_of=AS_OF) -> DataFrame:
-    """``play_counts`` written once to the checkpoint folder (it feeds many branches)."""
-    checkpoint_root(track_events.sparkSession)
-    return play_counts(track_events, as_of).checkpoint(eager=True)
-
-
 def similar_users(track_events: DataFrame, as_of=AS_OF, limit: int = 10, seeds: int = 20,
                   min_common: int = 3, heavy_listeners: int = 1000, per_track: int = 200,
                   counts: DataFrame | None = None) -> DataFrame:
     """Per target user, the ``limit`` users who played most of the target's seed tracks.
 
-    ``counts`` may pass in an already materialized ``play_counts`` table.
+    ``counts`` may pass in an already computed ``play_counts`` table. Within
+    one plan the branches below share its shuffle (Spark reuses identical
+    exchanges), so the events are aggregated once.
     """
     check_limit(limit, 1, 50)
-    counts = materialized_play_counts(track_events, as_of) if counts is None else counts
+    counts = play_counts(track_events, as_of) if counts is None else counts
     seed = (top_k_per_group(counts.where(F.col("user_id") >= 1), ["user_id"],
                             [F.desc("c"), F.asc("track_id")], seeds)
             .select(F.col("user_id").alias("a"), F.col("track_id").alias("s")))
@@ -182,7 +178,8 @@ def recommend_tracks(track_events: DataFrame, as_of=AS_OF, limit: int = 10,
     """
     # The neighbour table (at most ``neighbours`` rows per user) is read by
     # several branches; it is written once to the checkpoint folder.
-    counts = materialized_play_counts(track_events, as_of)
+    checkpoint_root(track_events.sparkSession)
+    counts = play_counts(track_events, as_of)
     near = similar_users(track_events, as_of, neighbours, heavy_listeners=heavy_listeners,
                          counts=counts).select(
         F.col("user_id").alias("a"), F.col("similar_user_id").alias("b"),
