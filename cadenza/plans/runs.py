@@ -114,6 +114,7 @@ def rollup_refresh(spark: SparkSession, logs: dict[str, str], new_rows: dict[str
     for rollup, (log, build) in ROLLUPS.items():
         rows = new_rows[log].withColumn("month", (F.year("timestamp") * 100 + F.month("timestamp")).cast("int"))
         event_log.write_log(rows, logs[log], batch_id)
+        # Touched dates and months are bounded by the batch's calendar span; broadcast.
         touched = rows.select(F.to_date("timestamp").alias("date"), "month").distinct()
         stored = spark.read.parquet(logs[log]).join(F.broadcast(touched.select("month").distinct()), "month",
                                                      "left_semi")

@@ -86,6 +86,8 @@ def stream_daily_rollups(stream: DataFrame, out: str, checkpoint: str, available
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("date", F.to_date("timestamp"))
         _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "date", "batch")
+        # The touched dates of a batch are bounded by the calendar span of its
+        # rows (a few hundred even for a multi-year backfill), so they are broadcast.
         touched = rows.select("date").distinct()
         spark = df.sparkSession
         staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
@@ -115,6 +117,7 @@ def stream_activity(stream: DataFrame, out: str, checkpoint: str, available_now:
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("hour", F.date_trunc("hour", "timestamp"))
         _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "hour", "batch")
+        # Touched hours: bounded by the batch's time span in hours; broadcast.
         touched = rows.select("hour").distinct()
         spark = df.sparkSession
         staged = spark.read.parquet(staged_path)
