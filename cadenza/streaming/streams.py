@@ -145,6 +145,8 @@ def stream_dedup(stream: DataFrame, out: str, checkpoint: str, available_now: bo
         tag = f"e{epoch}"
         if path_exists(spark, kept_path):
             before = spark.read.parquet(kept_path).where(F.col("batch") != tag)
+            # The batch's dates are bounded by its calendar span; broadcasting them
+            # lets the read of earlier kept rows prune to those date partitions.
             before = before.join(F.broadcast(rows.select("date").distinct()), "date", "left_semi")
             cond = [rows[k].eqNullSafe(before[k]) for k in keys]
             rows = rows.join(before, cond, "left_anti")
