@@ -86,12 +86,13 @@ def user_behavior_profile(track_events: DataFrame, as_of=AS_OF, top: int = 5,
         F.count_if(F.col("platform") == "mobile").alias("mobile"),
         F.count_if(F.col("platform") == "web").alias("web"),
         F.count_if(F.col("duration_played_ms") > long_play_ms).alias("long"))
-    ranked = top_k_per_group(per_track, ["user_id"], [F.desc("n"), F.asc("track_id")], None)
-    per_user = ranked.groupBy("user_id").agg(
+    totals = per_track.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("events"),
-        F.sum("mobile").alias("mobile"), F.sum("web").alias("web"), F.sum("long").alias("long"),
-        F.sort_array(F.collect_list(F.when(F.col("rank") <= top, F.struct("rank", "track_id")))
-                     ).alias("top"))
+        F.sum("mobile").alias("mobile"), F.sum("web").alias("web"), F.sum("long").alias("long"))
+    # Only the ``top`` best tracks per user are ranked (partial limit before the shuffle).
+    best = top_k_per_group(per_track, ["user_id"], [F.desc("n"), F.asc("track_id")], top)
+    tops = best.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "track_id"))).alias("top"))
+    per_user = totals.join(tops, "user_id")
     sessions = (rows.where(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
                 .groupBy("user_id").agg(F.countDistinct("session_id").alias("sessions")))
     j = per_user.join(sessions, "user_id", "left")

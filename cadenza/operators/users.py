@@ -342,14 +342,14 @@ def user_summary(track_events: DataFrame, search_events: DataFrame, as_of=AS_OF,
                  .select("user_id", "track_id", zero("duration_played_ms"))
                  .groupBy("user_id", "track_id").agg(
                      F.count(F.lit(1)).alias("n"), F.sum("duration_played_ms").alias("ms")))
-    ranked = top_k_per_group(per_track, ["user_id"], [F.desc("n"), F.desc("ms"), F.asc("track_id")],
-                             None)
-    listening = ranked.groupBy("user_id").agg(
+    totals = per_track.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("total_plays"),
         F.count(F.lit(1)).cast("long").alias("unique_tracks"),
-        F.sum("ms").cast("long").alias("total_ms"),
-        F.sort_array(F.collect_list(F.when(F.col("rank") <= top, F.struct("rank", "track_id")))
-                     ).alias("top"))
+        F.sum("ms").cast("long").alias("total_ms"))
+    # Only the ``top`` best rows per user are ranked (partial limit before the shuffle).
+    best = top_k_per_group(per_track, ["user_id"], [F.desc("n"), F.desc("ms"), F.asc("track_id")], top)
+    tops = best.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "track_id"))).alias("top"))
+    listening = totals.join(tops, "user_id", "left")
     searches = (search_events.where(known_user() & rolling(F.col("timestamp"), as_of, days))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("total_searches"),
                                         F.count_if(F.col("clicked_result_id") > 0).alias("clicks")))
