@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.session import checkpoint_root
@@ -25,6 +25,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row for an expression that reads it many times.
+
+    A plain column can be copied into the lambda of a higher-order function and
+    then be worked out again for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def with_small(rows: DataFrame, few: DataFrame, keys: list[str], most: int = 16 << 20) -> DataFrame:
     """Left join of a stored table, broadcast only if its files are small.
 

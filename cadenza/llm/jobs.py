@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import language, near_duplicates, quality, substring_dedup, token_counts
+from cadenza.llm import (
+    archives,
+    byte_pairs,
+    decontaminate,
+    language,
+    licenses,
+    near_duplicates,
+    page_text,
+    quality,
+    substring_dedup,
+    token_counts,
+)
+from cadenza.session import checkpoint_root
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -46,3 +59,34 @@ def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, base_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases, notices and labels of every document."""
+    return licenses.scan_licenses(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it stands."""
+    return decontaminate.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    rows = byte_pairs.decode(byte_pairs.encode(_table(spark, base_dir, "documents"), ranks), ranks)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to web archives, read back, and found again through the index of captures."""
+    pages = _table(spark, base_dir, "pages")
+    path = f"{checkpoint_root(spark)}/cadenza-archives/{uuid.uuid4().hex}"
+    archives.write_archives(pages, path)
+    index = archives.build_index(archives.read_captures(spark, path))
+    return archives.look_up(index, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(_table(spark, base_dir, "pages"))

@@ -203,6 +203,20 @@ class WordCounter(dict):
         return total
 
 
+def split_words(texts: list[str]) -> Iterator[list[str]]:
+    """The words of each text, by the split rules of byte-level BPE."""
+    joined = "\0".join(texts) + "\0"
+    classes = _classes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    classes[ends] = END
+    starts = np.flatnonzero(word_starts(classes))
+    upto = np.searchsorted(starts, ends)
+    bounds, first = starts.tolist(), 0
+    for last in upto.tolist():  # the start at the end of a text closes its last word
+        yield [joined[a:b] for a, b in zip(bounds[first:last], bounds[first + 1:last + 1], strict=True)]
+        first = last + 1
+
+
 def count_batch(texts: list[str], special: list[str], counter: WordCounter) -> np.ndarray:
     """Tokens of each text; a special string inside a text is one token and splits it."""
     pieces, owner, extra = [], [], np.zeros(len(texts), np.int64)
@@ -214,19 +228,8 @@ def count_batch(texts: list[str], special: list[str], counter: WordCounter) -> n
         extra[i] = len(parts) - 1
         pieces += parts
         owner += [i] * len(parts)
-    joined = "\0".join(pieces) + "\0"
-    classes = _classes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
-    classes[ends] = END
-    starts = np.flatnonzero(word_starts(classes))
-    bounds = starts.tolist()
-    counts = np.fromiter(map(counter.__getitem__, (joined[a:b] for a, b in zip(bounds, [*bounds[1:], len(joined)], strict=True))),
-                         np.int64, len(bounds))
-    counts[np.searchsorted(starts, ends)] = 0
-    upto = np.concatenate([[0], np.cumsum(counts)])
-    piece_ends = np.searchsorted(starts, ends)
-    per_piece = np.diff(np.concatenate([[0], upto[piece_ends]]))
-    return extra + np.bincount(owner, per_piece, len(texts)).astype(np.int64)
+    counts = [sum(map(counter.__getitem__, words)) for words in split_words(pieces)]
+    return extra + np.bincount(owner, counts, len(texts)).astype(np.int64)
 
 
 def read_merges(path: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
