@@ -31,6 +31,13 @@ def _shingles(words: Column) -> Column:
     ).otherwise(F.array().cast("array<array<string>>")))
 
 
+def _grams(words: Column) -> Column:
+    """Hashes of all runs of five words, taken from the hashes of the words."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) >= SIZE, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(h) - SIZE + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, SIZE)))
+    ).otherwise(F.array().cast("array<long>")))
+
+
 def simhash(words: Column) -> Column:
     """64 bits, each set if most word hashes have it."""
 
@@ -65,12 +72,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SIZE)
     items = stored(items.withColumn("length", F.size("words")).withColumn("print", simhash(F.col("words"))))
-    index = stored(items.select("length", F.posexplode(_shingles(F.col("words"))).alias("place", "s"))
-                   .select(F.xxhash64("s").alias("gram"), "length", "place").distinct())
+    index = stored(items.select("length", F.posexplode(_grams(F.col("words"))).alias("place", "gram")).distinct())
     texts = documents.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("key"), "text")
-    grams = (texts.select("key", _words(F.col("text")).alias("words"))
-             .select("key", F.transform(_shingles(F.col("words")), lambda s: F.xxhash64(s)).alias("grams"))
-             .select("key", F.posexplode("grams").alias("at", "gram")))
+    grams = texts.select("key", F.posexplode(_grams(_words(F.col("text")))).alias("at", "gram"))
     windows = stored(grams.join(index, "gram").select(
         "key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length").distinct()
         .groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("windows")))
