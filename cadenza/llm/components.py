@@ -16,7 +16,6 @@ def components(edges: DataFrame) -> DataFrame:
     turn, so few turns are needed, and each only joins and groups edges.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
@@ -25,10 +24,9 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = stored(small.where("a > b").distinct())
-        now = edges.agg(F.count("a"), F.sum(F.col("b").cast("decimal(38,0)")), F.countDistinct("a")).first()
-        if now == before and now[0] == now[2]:
-            break
-        before = now
+        counts = edges.agg(F.count("a"), F.countDistinct("a")).first()
+        if counts[0] == counts[1] and edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
+            break  # every node hangs on one root, and no root on another
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select(F.col("b").alias("node"), F.col("b").alias("root")))

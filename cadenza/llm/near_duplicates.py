@@ -7,7 +7,7 @@ fragments: each fragment counts the shingles a pair shares there, and the
 counts are summed per pair.
 
 Groups are wanted, not all pairs. So texts that share a shingle are first
-compared with their neighbour only; a second round compares those texts that
+compared with one neighbour only, twice; the last round compares all texts that
 met and are not connected by then. No link between two groups is lost, and the
 pairs inside a group of copies are never listed.
 """
@@ -27,9 +27,10 @@ from cadenza.llm.shingles import hash_windows, hash_words, text_of
 
 SIZE, PERCENT = 5, 75
 #: Most shingles known by their frequency; it affects the order only, not the result.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 19
 FRAGMENTS = 4
-BITS = 2048
+#: Shingles that are counted at once.
+RUN = 5_000_000
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +44,9 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i in np.flatnonzero((counts > 0) & (counts < SIZE)):  # one shingle of all words
         texts = np.append(texts, i)
         grams = np.append(grams, hash_windows(words[ends[i] - counts[i]:ends[i]], int(counts[i])))
-    order = np.lexsort((grams, texts))
+    order = np.argsort(grams)
+    few = np.min_scalar_type(batch.num_rows)  # small numbers sort faster
+    order = order[np.argsort(texts[order].astype(few), kind="stable")]
     texts, grams = texts[order], grams[order]
     new = np.ones(len(grams), bool)
     new[1:] = (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1])
@@ -52,20 +55,26 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in cut(batches, "text"):
-        texts, grams, sizes = _sets(batch)
-        # Each shingle flips one bit: the bits in which two texts differ are at most the shingles they don't share.
-        bits = np.zeros((batch.num_rows, BITS), np.uint8)
-        np.bitwise_xor.at(bits, (texts, (grams >> np.uint64(20)).astype(np.int64) % BITS), np.uint8(1))
-        packed = [row.tobytes() for row in np.packbits(bits, axis=1)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(sizes.astype(np.int64)),
-                                          pa.array(packed, pa.binary())], ["doc_id", "node", "n_shingles", "bits"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(_sets(batch)[2])],
+                                         ["doc_id", "node", "n_shingles"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cut(batches, "text"):
-        values, counts = np.unique(_sets(batch)[1], return_counts=True)
+    """Shingles that several texts have, counted in runs of millions so that rarer ones are found too."""
+    waiting: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        waiting.clear()
         often = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["gram", "count"])
+        return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["gram", "count"])
+
+    for batch in cut(batches, "text"):
+        waiting.append(_sets(batch)[1])
+        if sum(map(len, waiting)) >= RUN:
+            yield counted()
+    if waiting:
+        yield counted()
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +93,22 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["gram", "n", "node", "before_n", "before"])
 
 
+def _next_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with the last one before it that shares a shingle and has another root; one pair per row at most."""
+    gram, last, other = None, None, None
+    for batch in batches:
+        pairs = []
+        for g, *text in zip(*(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root")), strict=True):
+            if g != gram:
+                gram, last, other = g, None, None
+            if last and last[2] != text[2]:
+                other = last
+            if other and other[2] != text[2] and 100 * other[0] >= PERCENT * text[0]:
+                pairs.append((text[1], other[1], text[0], other[0]))
+            last = text
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else [[]] * 4)], ["a", "b", "n", "n_b"])
+
+
 def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of similar length that share a shingle and have different roots; rows come sorted by shingle and length.
 
@@ -92,7 +117,7 @@ def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     gram, known = None, {}
     for batch in batches:
-        left, right = [], []
+        left, right, sizes, others = [], [], [], []
         for g, n, node, root in zip(*(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root")), strict=True):
             if g != gram:
                 gram, known = g, {}
@@ -102,27 +127,24 @@ def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         rows.pop(0)
                     left += [node] * len(rows)
                     right += [x for _, x in rows]
+                    sizes += [n] * len(rows)
+                    others += [x for x, _ in rows]
             known.setdefault(root, []).append((n, node))
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (left, right, sizes, others)], ["a", "b", "n", "n_b"])
 
 
-def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose bits do not rule out that they are similar."""
-    for batch in batches:
-        if batch.num_rows:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("bits", "bits_b"))
-            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            total = batch.column("n").to_numpy() + batch.column("n_b").to_numpy()
-            # shared = (total - differ) / 2 and union = (total + differ) / 2 at best
-            fits = 100 * (total - differ) >= PERCENT * (total + differ)
-            yield batch.select(["a", "b", "n", "n_b"]).filter(pa.array(fits))
-
-
-def _links(pairs: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose texts are similar enough, counted fragment by fragment."""
-    one = sizes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "bits")
-    other = sizes.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
-    pairs = stored(pairs.join(one, "a").join(other, "b").mapInArrow(_may_link, "a long, b long, n long, n_b long"))
+def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
+    """Similar texts among pairs ``(a, b)`` with set sizes ``n`` and ``n_b``, one row for each shared prefix shingle.
+
+    Of two prefixes, all shingles up to the earlier end are compared, and after
+    it less than 75 percent of a set remain. So a similar pair shares at least
+    ``needed - remaining`` prefix shingles; others are not counted in full. Where
+    ``met`` lacks rows of a pair, a ``part``-th of these is asked for.
+    """
+    needed = f"ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
+    remaining = f"(ceil({PERCENT} * greatest(n, n_b) / 100) - 1)"
+    pairs = stored(met.groupBy("a", "b", "n", "n_b").agg(F.count(F.lit(1)).alias("common"))
+                   .where(f"{part} * common >= {needed} - {remaining}").drop("common"))
     met = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("met", F.lit(True)))
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,13 +185,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     whatever their ids, and a NULL id is never the smallest.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    all_sizes = stored(texts.mapInArrow(_sizes, "doc_id long, node long, n_shingles long, bits binary"))
-    sizes = all_sizes.where("n_shingles > 0").dropDuplicates(["node"])
+    all_sizes = stored(texts.mapInArrow(_sizes, "doc_id long, node long, n_shingles long"))
     often = (texts.mapInArrow(_repeated, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-             .where("count >= 8").orderBy(F.desc("count"), "gram").limit(FREQUENT).collect())
-    often.sort(key=lambda row: row.gram % (1 << 64))
-    frequent = documents.sparkSession.sparkContext.broadcast(
-        (np.array([r.gram for r in often], np.int64).view(np.uint64), np.array([r["count"] for r in often], np.int64)))
+             .orderBy(F.desc("count"), "gram").limit(FREQUENT).toArrow())
+    names, counts = often["gram"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    by_name = np.argsort(names)
+    frequent = documents.sparkSession.sparkContext.broadcast((names[by_name], counts[by_name]))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = frequent.value
@@ -190,22 +211,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     met = stored(texts.mapInArrow(prefixes, "gram long, n long, node long").repartition("gram")
                  .sortWithinPartitions("gram", "n", "node")
                  .mapInArrow(_neighbours, "gram long, n long, node long, before_n long, before long"))
-    near = met.where(f"100 * before_n >= {PERCENT} * n").select(F.col("node").alias("a"), F.col("before").alias("b")).distinct()
-    links = stored(_links(near, texts, sizes))
+    near = met.where(f"100 * before_n >= {PERCENT} * n").select(
+        F.col("node").alias("a"), F.col("before").alias("b"), "n", F.col("before_n").alias("n_b"))
+    links = stored(_links(near, texts, part=2))
     roots = stored(components(links))
 
     def with_root(rows: DataFrame) -> DataFrame:
         return with_small(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
-    members = with_root(met.select("gram", "n", "node").unionByName(
+    members = stored(met.select("gram", "n", "node").unionByName(
         met.select("gram", F.col("before_n").alias("n"), F.col("before").alias("node"))).distinct())
-    members = stored(members)
-    mixed = stored(members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low < high").select("gram"))
-    apart = (members.join(mixed, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram", "n", "node")
-             .mapInArrow(_unconnected, "a long, b long").distinct().join(near, ["a", "b"], "left_anti"))
-    more = stored(_links(apart, texts, sizes))
-    roots = stored(components(links.unionByName(more)))
+    # One more round with a neighbour from another group, then all pairs that are still apart.
+    for pairs, part in ((_next_apart, 2), (_unconnected, 1)):
+        rooted = stored(with_root(members))
+        mixed = stored(rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                       .where("low < high").select("gram"))
+        apart = (rooted.join(mixed, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram", "n", "node")
+                 .mapInArrow(pairs, "a long, b long, n long, n_b long"))
+        links = stored(links.unionByName(_links(apart, texts, part)))
+        roots = stored(components(links))
     rows = with_root(all_sizes.select("doc_id", "node", "n_shingles"))
     least = stored(rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))
     return with_small(rows, least, ["root"]).select(
