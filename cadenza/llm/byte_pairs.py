@@ -29,20 +29,24 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         data = word.encode("utf-8", "surrogatepass")
         parts = [data] if data in self.ranks else [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:], strict=False)]
-            first = min(ranked)
-            if first == len(self.ranks):
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                take = 2 if i < len(ranked) and ranked[i] == first else 1
-                merged.append(b"".join(parts[i:i + take]))
-                i += take
-            parts = merged
+        rank, none = self.ranks.get, len(self.ranks)
+        ranked = [rank(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranked and (first := min(ranked)) < none:
+            i = 0
+            for _ in range(ranked.count(first)):  # all places of this merge, left to right
+                try:
+                    i = ranked.index(first, i)
+                except ValueError:  # taken by the merge before it
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                del ranked[i]
+                if i:
+                    ranked[i - 1] = rank(parts[i - 1] + parts[i], none)
+                if i < len(ranked):
+                    ranked[i] = rank(parts[i] + parts[i + 1], none)
         if len(self) >= self.most:
             self.clear()
-        self[word] = ids = np.array([self.ranks[p] for p in parts], "<u4").tobytes()
+        self[word] = ids = b"".join([self.ranks[p].to_bytes(4, "little") for p in parts])
         return ids
 
 
