@@ -121,19 +121,21 @@ FROM s WHERE s.s3_path NOT IN (SELECT file_path FROM file_registry)
 """
 
 
-def _recent(staged: DataFrame, as_of, hours: int = 2) -> DataFrame:
+def _recent(staged: DataFrame, as_of, hours: int | None = 2) -> DataFrame:
+    if hours is None:
+        return staged
     return staged.where(rolling(F.col("upload_timestamp"), as_of, hours / 24.0))
 
 
-def upload_events(staged: DataFrame, as_of=AS_OF, hours: int = 2) -> DataFrame:
-    """One ``upload`` event per file staged in the last two hours, keyed by path."""
+def upload_events(staged: DataFrame, as_of=AS_OF, hours: int | None = 2) -> DataFrame:
+    """One ``upload`` event per file staged in the last two hours (None: all), keyed by path."""
     dur = F.col("metadata")["duration"]
     seconds = F.when(F.coalesce(dur.rlike(INTEGER_TEXT), F.lit(False)), dur.try_cast("long"))
     return (_recent(staged, as_of, hours).select(
         "s3_path", F.col("upload_timestamp").alias("timestamp"),
         F.coalesce("upload_user_id", F.lit(0).cast("long")).alias("user_id"),
         F.lit("upload").alias("action"),
-        F.coalesce(seconds * 1000, F.lit(0).cast("long")).alias("duration_played_ms"),
+        F.coalesce(F.try_multiply(seconds, F.lit(1000)), F.lit(0).cast("long")).alias("duration_played_ms"),
         F.coalesce(F.col("metadata")["quality"], F.lit("standard")).alias("quality")))
 
 
@@ -155,8 +157,8 @@ def _meta(name: str) -> Column:
 
 
 def upload_search_documents(staged: DataFrame, users: DataFrame, as_of=AS_OF,
-                            hours: int = 2) -> DataFrame:
-    """Search documents of recent uploads: title, artist, album and searchable text."""
+                            hours: int | None = 2) -> DataFrame:
+    """Search documents of recent uploads (``hours`` None: of all): title, artist, album and searchable text."""
     recent = _recent(staged, as_of, hours)
     names = users.select(F.col("id").alias("upload_user_id"), "username")
     j = recent.join(names, "upload_user_id", "left")

@@ -279,7 +279,7 @@ def monthly_user_stats(users: DataFrame, history: DataFrame, as_of=AS_OF) -> Dat
     per_month = made.groupBy("month_key").agg(
         F.count(F.lit(1)).alias("new_users"),
         F.count_if(F.col("is_premium")).alias("new_premium"))
-    first = users.agg(F.min(F.trunc(F.to_date("created_at"), "month")).alias("lo"))
+    first = users.agg(F.min(F.trunc(F.to_date("created_at"), "month")).alias("lo")).where(F.col("lo") <= F.lit(end.date()))
     spine = first.select(F.explode(F.sequence(
         F.col("lo"), F.lit(end.date().replace(day=1)), F.expr("interval 1 month"))).alias("month_key"))
     active = (history.where(F.col("played_at") <= ts_lit(end))

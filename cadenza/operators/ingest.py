@@ -196,8 +196,7 @@ def ingest_artist_events(raw: DataFrame) -> DataFrame:
     JSON text itself).
     """
     first_key = F.try_element_at(F.json_object_keys("metadata_json"), F.lit(1))
-    value = F.expr("get_json_object(metadata_json, concat('$[\"', "
-                   "try_element_at(json_object_keys(metadata_json), 1), '\"]'))")
+    value = F.try_element_at(F.from_json("metadata_json", "map<string,string>"), first_key)
     d = F.to_date("timestamp")
     return raw.select(
         "timestamp", d.alias("date"), month_key(d).alias("month"),

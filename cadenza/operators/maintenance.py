@@ -256,15 +256,15 @@ def validate_track_imports(requests: DataFrame, tracks: DataFrame, artists: Data
     return j.select("request_id", outcome.alias("outcome"))
 
 
-def register_users(requests: DataFrame, users: DataFrame, max_rounds: int = 100) -> dict[str, DataFrame]:
+def register_users(requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """Bulk registration in request_id order.
 
     A request is refused when its email (then its username) equals an
     existing user's or an earlier *created* request's; an artist sign-up
     needs a non-blank artist name. Which requests are created depends on
     earlier outcomes, so the batch is decided in rounds: each round decides
-    every request whose earlier same-email and same-username requests are
-    all decided. Rounds touch only undecided requests and each round's
+    every request whose earlier same-email and same-username requests that
+    could be created are all decided, so at least one per round. Rounds touch only undecided requests and each round's
     state is checkpointed, so lineage stays short.
     """
     spark = requests.sparkSession
@@ -276,29 +276,27 @@ def register_users(requests: DataFrame, users: DataFrame, max_rounds: int = 100)
     static = (F.when(F.coalesce("_e", F.lit(False)), F.lit("email_taken"))
               .when(F.coalesce("_u", F.lit(False)), F.lit("username_taken")))
     creatable = ~((F.col("role") == "artist") &
-                  (F.col("artist_name").isNull() | (F.trim(F.col("artist_name")) == "")))
+                  ~F.coalesce(F.col("artist_name").rlike(r"\S"), F.lit(False)))
     state = base.select("request_id", "email", "username", "role", "artist_name",
                         creatable.alias("creatable"), static.alias("outcome")).checkpoint()
-    for _ in range(max_rounds + 1):
+    while True:  # the first open request settles in every round
         decided = state.where(F.col("outcome").isNotNull())
         open_ = state.where(F.col("outcome").isNull())
         if open_.isEmpty():
             break
-        if _ == max_rounds:
-            raise RuntimeError(f"registration did not settle in {max_rounds} rounds; "
-                               "raise max_rounds for batches with longer conflict chains")
         created = decided.where(F.col("outcome") == "created")
         first_created_email = created.groupBy("email").agg(F.min("request_id").alias("ce"))
         first_created_name = created.groupBy("username").agg(F.min("request_id").alias("cu"))
-        first_open_email = open_.groupBy("email").agg(F.min("request_id").alias("oe"))
-        first_open_name = open_.groupBy("username").agg(F.min("request_id").alias("ou"))
+        waiting = open_.where("creatable")  # requests that cannot be created hold up no others
+        first_open_email = waiting.groupBy("email").agg(F.min("request_id").alias("oe"))
+        first_open_name = waiting.groupBy("username").agg(F.min("request_id").alias("ou"))
         o = (open_.join(first_created_email, "email", "left").join(first_created_name, "username", "left")
              .join(first_open_email, "email", "left").join(first_open_name, "username", "left"))
         rid = F.col("request_id")
         email_blocked = F.coalesce(F.col("ce") < rid, F.lit(False))
         name_blocked = F.coalesce(F.col("cu") < rid, F.lit(False))
-        email_settled = F.coalesce(F.col("oe") == rid, F.lit(True))
-        name_settled = F.coalesce(F.col("ou") == rid, F.lit(True))
+        email_settled = F.coalesce(F.col("oe") >= rid, F.lit(True))
+        name_settled = F.coalesce(F.col("ou") >= rid, F.lit(True))
         new_outcome = (F.when(email_blocked, F.lit("email_taken"))
                        .when(email_settled & name_blocked, F.lit("username_taken"))
                        .when(email_settled & name_settled & F.col("creatable"), F.lit("created"))

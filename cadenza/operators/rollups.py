@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.time import AS_OF, as_utc, month_key, ts_lit
 from cadenza.operators.common import is_play, user0, zero
 
-SKETCH_LG_K = 12  # 4096 registers: about 1.6% standard error
+SKETCH_LG_K = 14  # 16384 registers: about 0.8% standard error
 
 
 def daily_endpoint_rollup(api_requests: DataFrame) -> DataFrame:

@@ -39,9 +39,11 @@ def hourly_upload_etl(objects: DataFrame, registry: DataFrame, users: DataFrame,
     staged.write.mode("overwrite").parquet(paths["staged"])
     staged = spark.read.parquet(paths["staged"])
     rejects.write.mode("overwrite").parquet(paths["rejects"])
-    etl.upload_events(staged, as_of).write.mode("overwrite").parquet(paths["upload_events"])
-    etl.upload_search_documents(staged, users, as_of).write.mode("overwrite").parquet(paths["documents"])
-    today = etl.daily_upload_stats(staged, as_of).withColumn("updated_at", F.lit(as_utc(as_of)))
+    etl.upload_events(staged, as_of, hours=None).write.mode("overwrite").parquet(paths["upload_events"])
+    etl.upload_search_documents(staged, users, as_of, hours=None).write.mode("overwrite").parquet(paths["documents"])
+    # The day's row counts every file staged that day, also by earlier runs.
+    of_day, _ = etl.stage_uploads(objects, registry.limit(0))
+    today = etl.daily_upload_stats(of_day, as_of).withColumn("updated_at", F.lit(as_utc(as_of)))
     upsert_by_key(daily_stats, today, ["date_key"], ["total_tracks", "unique_listeners", "updated_at"]) \
         .write.mode("overwrite").parquet(paths["daily_upload_stats"])
     etl.registry_upsert(registry, staged, as_of).write.mode("overwrite").parquet(paths["registry"])
@@ -54,7 +56,8 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]
     if current is None:
         return updates
     cols = current.columns
-    u = updates.select(*keys, *[F.col(c).alias("_n_" + c) for c in changed], F.lit(True).alias("_hit"))
+    u = updates.select(*keys, *[F.col(c).alias("_n_" + c) for c in updates.columns if c not in keys], F.lit(True).alias("_hit"))
+    current = current.withColumn("_old", F.lit(True))
     j = current.join(u, keys, "full")
     out = []
     for c in cols:
@@ -63,7 +66,7 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]
         elif c in changed:
             out.append(F.when(F.col("_hit"), F.col("_n_" + c)).otherwise(F.col(c)).alias(c))
         elif "_n_" + c in j.columns:
-            out.append(F.coalesce(F.col(c), F.col("_n_" + c)).alias(c))
+            out.append(F.when(F.col("_old"), F.col(c)).otherwise(F.col("_n_" + c)).alias(c))
         else:
             out.append(F.col(c))
     return j.select(*out)

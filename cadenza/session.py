@@ -57,6 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     root = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="cadenza-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
