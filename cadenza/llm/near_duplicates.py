@@ -7,13 +7,15 @@ fragments: each fragment counts the shingles a pair shares there, and the
 counts are summed per pair.
 
 Groups are wanted, not all pairs. So texts that share a shingle are first
-compared with one neighbour only, twice; the last round compares all texts that
-met and are not connected by then. No link between two groups is lost, and the
-pairs inside a group of copies are never listed.
+compared with one neighbour only. The last round compares texts that met and are
+not connected by then, unless too few of their shingles occur in other groups
+for any link. No link between two groups is lost, and the pairs inside a group
+of copies are never listed.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ SIZE, PERCENT = 5, 75
 #: Most shingles known by their frequency; it affects the order only, not the result.
 FREQUENT = 1 << 19
 FRAGMENTS = 4
+#: Ranks from here on are not told apart when the ends of two prefixes are compared.
+TOP_RANK = (1 << 20) - 1
 #: Shingles that are counted at once.
 RUN = 5_000_000
 
@@ -53,12 +57,6 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts[new], grams[new], np.bincount(texts[new], minlength=batch.num_rows)
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cut(batches, "text"):
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(_sets(batch)[2])],
-                                         ["doc_id", "node", "n_shingles"])
-
-
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts have, counted in runs of millions so that rarer ones are found too."""
     waiting: list[np.ndarray] = []
@@ -93,44 +91,30 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["gram", "n", "node", "before_n", "before"])
 
 
-def _next_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text with the last one before it that shares a shingle and has another root; one pair per row at most."""
-    gram, last, other = None, None, None
-    for batch in batches:
-        pairs = []
-        for g, *text in zip(*(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root")), strict=True):
-            if g != gram:
-                gram, last, other = g, None, None
-            if last and last[2] != text[2]:
-                other = last
-            if other and other[2] != text[2] and 100 * other[0] >= PERCENT * text[0]:
-                pairs.append((text[1], other[1], text[0], other[0]))
-            last = text
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else [[]] * 4)], ["a", "b", "n", "n_b"])
-
-
 def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of similar length that share a shingle and have different roots; rows come sorted by shingle and length.
+    """Pairs with different roots that share a shingle and can still be similar; rows come sorted by shingle and length.
 
     For the shingle at hand, texts are remembered by root, and those too short
-    for all later ones are forgotten.
+    for all later ones are forgotten. A text of a pair shares at most ``most``
+    shingles with any other group if its prefix ends before that of its partner.
     """
     gram, known = None, {}
     for batch in batches:
-        left, right, sizes, others = [], [], [], []
-        for g, n, node, root in zip(*(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root")), strict=True):
+        pairs = []
+        for g, n, node, root, last, most in zip(
+                *(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root", "last", "most")), strict=True):
             if g != gram:
                 gram, known = g, {}
-            for other, rows in list(known.items()):
+            enough = (100 + PERCENT) * most - PERCENT * n
+            for other, rows in known.items():
                 if other != root:
                     while rows and 100 * rows[0][0] < PERCENT * n:
-                        rows.pop(0)
-                    left += [node] * len(rows)
-                    right += [x for _, x in rows]
-                    sizes += [n] * len(rows)
-                    others += [x for x, _ in rows]
-            known.setdefault(root, []).append((n, node))
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (left, right, sizes, others)], ["a", "b", "n", "n_b"])
+                        rows.popleft()
+                    pairs += [(node, b, n, n_b) for n_b, b, last_b, enough_b in rows
+                              if (last <= last_b and enough >= PERCENT * n_b) or (last >= last_b and enough_b >= PERCENT * n)]
+            known.setdefault(root, deque()).append((n, node, last, enough))
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else [[]] * 4)],
+                                         ["a", "b", "n", "n_b"])
 
 
 def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
@@ -185,7 +169,6 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     whatever their ids, and a NULL id is never the smallest.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    all_sizes = stored(texts.mapInArrow(_sizes, "doc_id long, node long, n_shingles long"))
     often = (texts.mapInArrow(_repeated, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
              .orderBy(F.desc("count"), "gram").limit(FREQUENT).toArrow())
     names, counts = often["gram"].to_numpy().view(np.uint64), often["count"].to_numpy()
@@ -200,15 +183,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             if len(names):
                 at = np.minimum(np.searchsorted(names, grams), len(names) - 1)
                 rank = np.where(names[at] == grams, counts[at], 0)
-            order = np.lexsort((grams, rank, owner))
+            order = np.lexsort((rank, owner))  # stable, so equal ranks stay sorted by hash
             place = np.arange(len(grams)) - np.repeat(np.cumsum(size) - size, size)
-            first = place < (size - (PERCENT * size + 99) // 100 + 1)[owner]
-            owner, grams = owner[first], grams[order][first]
+            length = np.where(size > 0, size - (PERCENT * size + 99) // 100 + 1, 0)
+            order = order[place < length[owner]]
+            ends = np.cumsum(length)
+            last = np.zeros(len(size), np.int64)
+            if len(order):
+                final = order[np.maximum(ends, 1) - 1]
+                top = np.minimum(rank[final], TOP_RANK)
+                last = (top << 43) + np.where(top < TOP_RANK, (grams[final] >> np.uint64(21)).astype(np.int64), 0)
+            prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(grams[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(size[owner].astype(np.int64)), batch.column("node").take(pa.array(owner))],
-                ["gram", "n", "node"])
+                [batch.column("doc_id"), batch.column("node"), pa.array(size.astype(np.int64)), pa.array(last), prefix],
+                ["doc_id", "node", "n_shingles", "last", "prefix"])
 
-    met = stored(texts.mapInArrow(prefixes, "gram long, n long, node long").repartition("gram")
+    sets = stored(texts.mapInArrow(prefixes, "doc_id long, node long, n_shingles long, last long, prefix array<long>"))
+    met = stored(sets.select(F.explode("prefix").alias("gram"), F.col("n_shingles").alias("n"), "node").repartition("gram")
                  .sortWithinPartitions("gram", "n", "node")
                  .mapInArrow(_neighbours, "gram long, n long, node long, before_n long, before long"))
     near = met.where(f"100 * before_n >= {PERCENT} * n").select(
@@ -219,18 +210,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     def with_root(rows: DataFrame) -> DataFrame:
         return with_small(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
-    members = stored(met.select("gram", "n", "node").unionByName(
-        met.select("gram", F.col("before_n").alias("n"), F.col("before").alias("node"))).distinct())
-    # One more round with a neighbour from another group, then all pairs that are still apart.
-    for pairs, part in ((_next_apart, 2), (_unconnected, 1)):
-        rooted = stored(with_root(members))
-        mixed = stored(rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                       .where("low < high").select("gram"))
-        apart = (rooted.join(mixed, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram", "n", "node")
-                 .mapInArrow(pairs, "a long, b long, n long, n_b long"))
-        links = stored(links.unionByName(_links(apart, texts, part)))
-        roots = stored(components(links))
-    rows = with_root(all_sizes.select("doc_id", "node", "n_shingles"))
+    members = met.select("gram", "n", "node").unionByName(
+        met.select("gram", F.col("before_n").alias("n"), F.col("before").alias("node"))).distinct()
+    rooted = stored(with_root(members))
+    mixed = stored(rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram"))
+    between = stored(rooted.join(mixed, "gram", "left_semi"))
+    # A text can share with other groups these prefix shingles and all that come after its prefix.
+    bounds = stored(between.groupBy("node", "n").agg(F.count(F.lit(1)).alias("met"))
+                    .select("node", F.expr(f"met + ceil({PERCENT} * n / 100) - 1").alias("most"))
+                    .join(sets.select("node", "last").distinct(), "node"))
+    apart = (with_small(between, bounds, ["node"]).repartition("gram").sortWithinPartitions("gram", "n", "node")
+             .mapInArrow(_unconnected, "a long, b long, n long, n_b long"))
+    roots = stored(components(links.unionByName(_links(apart, texts))))
+    rows = with_root(sets.select("doc_id", "node", "n_shingles"))
     least = stored(rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))
     return with_small(rows, least, ["root"]).select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
