@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+import tiktoken
 
 from cadenza.llm import (
     archives,
@@ -77,6 +78,22 @@ def test_encoding_decodes_to_the_text(documents, empty, rows):
     assert byte_pairs.encode(empty, path).count() == 0
 
 
+def test_token_ids_equal_the_library():
+    """Made-up strings of apostrophes, white space, signs and long runs."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    pieces = ["'s", "'re", "'", "r", "e", "ll", " ", "  ", "\n", "7", "!", "\0", "the", "é", "漢", "\u3000", "ing", "aaa"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(2000)] + ["a" * 5000, "ab" * 3000, " " * 700]
+    encoder, kinds = byte_pairs.Encoder(ranks, most=3000), byte_pairs.character_kinds()
+    for i in range(0, len(texts), 100):
+        words = list(byte_pairs.split_words(texts[i:i + 100], kinds))
+        encoder.learn(set().union(*words))
+        ids = [b"".join(map(encoder.__getitem__, w)) for w in words]
+        assert ids == [b"".join(n.to_bytes(4, "little") for n in library.encode_ordinary(t)) for t in texts[i:i + 100]]
+
+
 def test_repeated_words_are_removed(documents, empty, rows):
     seen, want = set(), {}
     for i, text in sorted({(r[0], r[1]) for r in rows if r[0] is not None}):
