@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog, maintenance
 from cadenza.session import use_utc
+from cadenza.sources.outputs import publish, run_folder
 from cadenza.sources.tables import Tables
 
 
@@ -91,9 +92,13 @@ def object_inventory(spark: SparkSession, base_dir: str, limit: int = 100) -> Da
     return catalog.object_inventory(_t(spark, base_dir).objects, limit)
 
 
-def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     t = _t(spark, base_dir)
-    return maintenance.validate_records(t.tracks, t.users, t.listening_history)
+    folder = run_folder(spark, "validated", out)
+    rejected = publish({"rejected": maintenance.validate_records(t.tracks, t.users, t.listening_history)}, folder)["rejected"]
+    tables = {"tracks": t.tracks, "users": t.users, "listening_history": t.listening_history}
+    publish({name: maintenance.split_valid(rows, rejected, name) for name, rows in tables.items()}, folder)
+    return rejected
 
 
 def validate_media(spark: SparkSession, base_dir: str) -> DataFrame:

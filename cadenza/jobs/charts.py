@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.functions.time import AS_OF
 from cadenza.operators import charts
 from cadenza.session import use_utc
+from cadenza.sources.outputs import publish, run_folder
 from cadenza.sources.tables import Tables
 
 
@@ -89,8 +91,13 @@ def track_engagement(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFra
     return charts.track_engagement(_t(spark, base_dir).track_events, as_of)
 
 
-def usage_snapshot(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    return charts.usage_snapshot(_t(spark, base_dir).track_events, as_of)
+def usage_snapshot(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Append the record as a line of JSON to the metrics log, and return it."""
+    record = charts.usage_snapshot(_t(spark, base_dir).track_events, as_of)
+    stored = publish({"record": record}, run_folder(spark, "usage"))["record"]
+    lines = stored.select(F.to_json(F.struct(*stored.columns), {"ignoreNullFields": "false"}))
+    lines.write.mode("append").text(run_folder(spark, "metrics-log", out))
+    return stored
 
 
 def entity_totals(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Ingestion, upload ETL, rollup, retention and monitoring jobs (results only).
+"""Ingestion, upload ETL, rollup, retention and monitoring jobs.
 
-These return the DataFrame a run produces; the ``cadenza.plans`` module
-holds the runs that also write their outputs.
+Jobs with an ``out`` argument write what they make into that folder, or into a
+new one if it is left out, and return the stored rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from cadenza.operators import etl, ingest, retention, rollups
 from cadenza.plans import runs
 from cadenza.session import scratch_path, use_utc
 from cadenza.sources import event_log
+from cadenza.sources.outputs import land, publish, publish_by_month, run_folder
 from cadenza.sources.tables import Tables
 
 
@@ -23,25 +24,35 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(use_utc(spark), base_dir)
 
 
-def track_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.ingest_track_events(_t(spark, base_dir).track_events)[0]
+def track_event_ingest(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Land the track events in a log by month; rows that cannot be stored go to ``rejected``."""
+    rows, rejected = ingest.ingest_track_events(_t(spark, base_dir).track_events)
+    return land(rows, run_folder(spark, "track-events", out), batch_id, rejected)
 
 
-def search_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.ingest_search_events(_t(spark, base_dir).search_events)[0]
+def search_event_ingest(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Land the search events in a log by month; rows that cannot be stored go to ``rejected``."""
+    rows, rejected = ingest.ingest_search_events(_t(spark, base_dir).search_events)
+    return land(rows, run_folder(spark, "search-events", out), batch_id, rejected)
 
 
-def api_request_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.ingest_api_requests(_t(spark, base_dir).api_requests)
+def api_request_ingest(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Land the API requests in a log by month."""
+    rows = ingest.ingest_api_requests(_t(spark, base_dir).api_requests)
+    return land(rows, run_folder(spark, "api-requests", out), batch_id)
 
 
-def user_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.ingest_user_events(_t(spark, base_dir).user_events)[0]
+def user_event_ingest(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Land the account events in a log by month; rows that cannot be stored go to ``rejected``."""
+    rows, rejected = ingest.ingest_user_events(_t(spark, base_dir).user_events)
+    return land(rows, run_folder(spark, "user-events", out), batch_id, rejected)
 
 
-def listen_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+def listen_enrichment(spark: SparkSession, base_dir: str, out: str | None = None, batch_id: str = "listens") -> DataFrame:
+    """Append a play event for every recorded listen to the log; listens of unknown tracks go to ``rejected``."""
     t = _t(spark, base_dir)
-    return ingest.listen_enrichment(t.listening_history, t.tracks)[0]
+    events, rejected = ingest.listen_enrichment(t.listening_history, t.tracks)
+    return land(events, run_folder(spark, "listens", out), batch_id, rejected)
 
 
 def event_month_scan(spark: SparkSession, base_dir: str, from_month: int = 202601,
@@ -64,22 +75,31 @@ def _staged(t: Tables) -> DataFrame:
     return etl.stage_uploads(t.objects, t.file_registry)[0]
 
 
-def stage_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _staged(_t(spark, base_dir))
+def stage_uploads(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Stage new uploads; files that cannot be staged are written with their reason."""
+    t = _t(spark, base_dir)
+    staged, rejected = etl.stage_uploads(t.objects, t.file_registry)
+    return publish({"staged": staged, "rejected": rejected}, run_folder(spark, "uploads", out))["staged"]
 
 
-def registry_upsert(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def registry_upsert(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write the next version of the file registry."""
     t = _t(spark, base_dir)
-    return etl.registry_upsert(t.file_registry, _staged(t), as_of).drop("id")
+    registry = etl.registry_upsert(t.file_registry, _staged(t), as_of)
+    return publish({"registry": registry}, run_folder(spark, "registry", out))["registry"].drop("id")
 
 
-def upload_events(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    return etl.upload_events(_staged(_t(spark, base_dir)), as_of)
+def upload_events(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write one upload event for each newly staged path."""
+    events = etl.upload_events(_staged(_t(spark, base_dir)), as_of)
+    return publish({"upload_events": events}, run_folder(spark, "upload-events", out))["upload_events"]
 
 
-def upload_search_documents(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def upload_search_documents(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write one search document for each newly staged path."""
     t = _t(spark, base_dir)
-    return etl.upload_search_documents(_staged(t), t.users, as_of)
+    documents = etl.upload_search_documents(_staged(t), t.users, as_of)
+    return publish({"documents": documents}, run_folder(spark, "upload-documents", out))["documents"]
 
 
 def daily_upload_stats(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -115,16 +135,22 @@ def etl_retention(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     return etl.etl_retention(_staged(_t(spark, base_dir)), None, as_of)[2]
 
 
-def daily_endpoint_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.daily_endpoint_rollup(_t(spark, base_dir).api_requests)
+def daily_endpoint_rollup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the daily rollup by month."""
+    rows = rollups.daily_endpoint_rollup(_t(spark, base_dir).api_requests)
+    return publish_by_month(rows, run_folder(spark, "daily-endpoint-rollup", out))
 
 
-def daily_track_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.daily_track_rollup(_t(spark, base_dir).track_events)
+def daily_track_rollup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the daily rollup by month, with a mergeable sketch of the users in every row."""
+    rows = rollups.daily_track_rollup(_t(spark, base_dir).track_events, with_sketch=True)
+    return publish_by_month(rows, run_folder(spark, "daily-track-rollup", out)).drop("users_sketch")
 
 
-def daily_search_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.daily_search_rollup(_t(spark, base_dir).search_events)
+def daily_search_rollup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the daily rollup by month."""
+    rows = rollups.daily_search_rollup(_t(spark, base_dir).search_events)
+    return publish_by_month(rows, run_folder(spark, "daily-search-rollup", out))
 
 
 def approx_track_listeners(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def write_batch(df: DataFrame, root: str, batch_id: str, *by: str) -> None:
+    """Write the ``batch`` partitions of one batch, replacing only what the same batch wrote before."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(root))
+
+
 def write_log(df: DataFrame, root: str, batch_id: str) -> None:
     """Write one batch of stored rows (with a ``month`` column) into the log."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # No repartition by month: a month of a large log must stay spread over
     # many tasks; each task writes its own sorted file per month it holds.
-    (df.withColumn("batch", F.lit(batch_id))
-       .sortWithinPartitions("month", "timestamp")
-       .write.mode("overwrite").partitionBy("month", "batch").parquet(root))
+    write_batch(df.sortWithinPartitions("month", "timestamp"), root, batch_id, "month")
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType | None = None,
