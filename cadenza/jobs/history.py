@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.functions.time import AS_OF
 from cadenza.operators import history
+from cadenza.plans.runs import upsert_by_key
 from cadenza.session import use_utc
+from cadenza.sources.outputs import publish, run_folder
 from cadenza.sources.tables import Tables
 
 
@@ -50,6 +52,11 @@ def user_history_detailed(spark: SparkSession, base_dir: str, as_of=AS_OF, limit
                                          from_date, to_date)
 
 
-def monthly_user_stats(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def monthly_user_stats(spark: SparkSession, base_dir: str, as_of=AS_OF, current: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Renew the months in the stored table ``current``, written as its next version, and return all its months."""
     t = _t(spark, base_dir)
-    return history.monthly_user_stats(t.users, t.listening_history, as_of)
+    months = history.monthly_user_stats(t.users, t.listening_history, as_of)
+    before = None if current is None else spark.read.parquet(current)
+    renewed = upsert_by_key(before, months, ["month_key"], [c for c in months.columns if c != "month_key"])
+    return publish({"monthly_user_stats": renewed}, run_folder(spark, "user-stats", out))["monthly_user_stats"]

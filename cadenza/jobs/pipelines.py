@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.functions.time import AS_OF, as_utc
 from cadenza.operators import etl, ingest, retention, rollups
@@ -102,8 +103,15 @@ def upload_search_documents(spark: SparkSession, base_dir: str, as_of=AS_OF, out
     return publish({"documents": documents}, run_folder(spark, "upload-documents", out))["documents"]
 
 
-def daily_upload_stats(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    return etl.daily_upload_stats(_staged(_t(spark, base_dir)), as_of)
+def daily_upload_stats(spark: SparkSession, base_dir: str, as_of=AS_OF, current: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Add the day to the stored counts of ``current``, written as their next version; return the day's row."""
+    day = etl.daily_upload_stats(_staged(_t(spark, base_dir)), as_of)
+    before = None if current is None else spark.read.parquet(current)
+    days = runs.upsert_by_key(before, day.withColumn("updated_at", F.lit(as_utc(as_of))), ["date_key"],
+                              ["total_tracks", "unique_listeners", "updated_at"])
+    stored = publish({"daily_upload_stats": days}, run_folder(spark, "upload-stats", out))["daily_upload_stats"]
+    return stored.where(F.col("date_key") == F.lit(as_utc(as_of).date())).select(*day.columns)
 
 
 def daily_upload_report(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -125,9 +133,13 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                              "user_events": t.user_events, "file_registry": t.file_registry})
 
 
-def system_monitoring_run(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def system_monitoring_run(spark: SparkSession, base_dir: str, as_of=AS_OF, metrics_log: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Log the metrics of the system, plan the retention of all logs and list expired temp objects."""
     t = _t(spark, base_dir)
-    return etl.monitoring_record(t.users, t.track_events, t.user_events, t.objects, as_of)
+    logs = {n: getattr(t, n) for n in ("track_events", "search_events", "api_requests", "user_events")}
+    return runs.monitoring_run(t.users, t.track_events, t.user_events, t.objects, _staged(t), logs,
+                               run_folder(spark, "metrics-log", metrics_log), run_folder(spark, "monitoring", out), as_of)
 
 
 def etl_retention(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.time import AS_OF, as_utc
 from cadenza.operators import etl, retention, rollups
 from cadenza.sources import event_log
+from cadenza.sources.outputs import month_of, publish
 
 
 def _version(out: str, table: str, run_id: str) -> str:
@@ -132,19 +133,21 @@ def rollup_refresh(spark: SparkSession, logs: dict[str, str], new_rows: dict[str
 
 
 def monitoring_run(users: DataFrame, track_events: DataFrame, user_events: DataFrame, objects: DataFrame,
-                   stored_logs: dict[str, DataFrame], out: str, as_of=AS_OF) -> DataFrame:
-    """Six-hourly monitoring: append the metrics record as JSON, plan event
-    retention per log, and list expired temp objects. Returns the record."""
-    record = etl.monitoring_record(users, track_events, user_events, objects, as_of)
-    stamp = as_utc(as_of).strftime("%Y%m%dT%H%M%S")
-    record.select(F.to_json(F.struct(*record.columns)).alias("json")).write.mode("overwrite").text(
-        os.path.join(out, "metrics_log", f"captured_at={stamp}"))
-    for name, log in stored_logs.items():
-        years = retention.DEFAULT_POLICY[name]
-        retention.retention_actions(log, as_of, years).write.mode("overwrite").parquet(
-            os.path.join(out, "retention", name))
-    etl.expired_temp_objects(objects, as_of).write.mode("overwrite").parquet(os.path.join(out, "expired_temp"))
-    return record
+                   staged: DataFrame, logs: dict[str, DataFrame], metrics_log: str, out: str, as_of=AS_OF) -> DataFrame:
+    """Append the metrics record as JSON to ``metrics_log`` and return it.
+
+    Into the new folder ``out`` go the retention action of every month of each
+    log, the staged uploads that retention keeps, and the expired temp objects.
+    """
+    months = {f"retention_{name}": retention.retention_actions(
+        rows.withColumns({"date": F.to_date("timestamp"), "month": month_of()}), as_of, retention.DEFAULT_POLICY[name])
+        for name, rows in logs.items()}
+    stored = publish({
+        "record": etl.monitoring_record(users, track_events, user_events, objects, as_of),
+        "expired_temp": etl.expired_temp_objects(objects, as_of),
+        "kept_staging": etl.etl_retention(staged, None, as_of)[0], **months}, out)["record"]
+    stored.select(F.to_json(F.struct(*stored.columns))).write.mode("append").text(metrics_log)
+    return stored
 
 
 def apply_retention(spark: SparkSession, log_root: str, out: str, as_of=AS_OF, years: int = 2) -> DataFrame:

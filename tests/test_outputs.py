@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.jobs import catalog, charts, pipelines, search
+from cadenza.jobs import catalog, charts, history, pipelines, search
 from cadenza.plans import changes
 from cadenza.sources.outputs import land
 from cadenza.sources.tables import Tables
@@ -85,3 +85,20 @@ def test_registered_users_and_artists_are_stored(spark, small, tmp_path):
     user = spark.read.parquet(str(tmp_path / "new_users")).collect()
     artist = spark.read.parquet(str(tmp_path / "new_artists")).collect()
     assert [(u.username, u.id) for u in user] == [("zoe_n", artist[0].user_id)]
+
+
+def test_stored_months_and_days_are_renewed_by_key(spark, small, tmp_path):
+    first = history.monthly_user_stats(spark, small, "2025-12-31 23:59:59", out=str(tmp_path / "a"))
+    second = history.monthly_user_stats(spark, small, current=str(tmp_path / "a" / "monthly_user_stats"))
+    assert second.count() == second.select("month_key").distinct().count() == first.count() + 3
+    day = pipelines.daily_upload_stats(spark, small, out=str(tmp_path / "d1"))
+    again = pipelines.daily_upload_stats(spark, small, current=str(tmp_path / "d1" / "daily_upload_stats"), out=str(tmp_path / "d2"))
+    assert again.collect() == day.collect()
+    assert spark.read.parquet(str(tmp_path / "d2" / "daily_upload_stats")).count() == 1
+
+
+def test_monitoring_writes_its_record_and_plans(spark, small, tmp_path):
+    record = pipelines.system_monitoring_run(spark, small, metrics_log=str(tmp_path / "metrics"), out=str(tmp_path / "run"))
+    assert spark.read.json(str(tmp_path / "metrics")).first().total_users == record.first().total_users
+    months = spark.read.parquet(str(tmp_path / "run" / "retention_track_events"))
+    assert months.agg(F.sum(F.col("kept_rows") + F.col("expired_rows"))).first()[0] == record.first().total_track_events
