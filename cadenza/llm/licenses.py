@@ -1,8 +1,8 @@
 """Licence notices found by their rarest words and the places where these stand.
 
-Each notice lists the places of its words. In a text, the licence words that
-are rarest in the corpus are looked up; a notice can only begin where at least
-two of them agree on its start, and counts if its key phrase stands there.
+A notice counts only where its key phrase stands. Of each key phrase, the word
+that is rarest in the corpus is looked up in every text, and each of its places
+gives the one place where the notice would begin.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("cc-by", "cc by 4", "licensed under cc by 4 0"),
 ]
-#: Licence words looked up in each text, rarest first.
-RAREST = 8
 
 
 def _words(text: Column) -> Column:
@@ -53,35 +51,27 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     for a base phrase). NULL and empty texts have no word and no label. One row
     per input row.
     """
-    vocabulary = sorted({w for _, _, notice in NOTICES for w in notice.split()} | {w for p in PHRASES for w in p.split()})
+    vocabulary = sorted({w for _, phrase, _ in NOTICES for w in phrase.split()})
     texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
     seen = dict(texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("w"))
                 .groupBy("w").count().collect())  # at most one row for each licence word
-    by_rarity = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
-    keys = {w for _, _, notice in NOTICES for w in sorted(notice.split(), key=by_rarity.index)[:3]}
-    keys |= {p.split()[0] for p in PHRASES}
-    order = [w for w in by_rarity if w in keys]
-    rare = F.slice(F.array_intersect(F.array(*map(F.lit, order)), F.col("words")), 1, RAREST + len(PHRASES))
-    found = texts.withColumn("rare", rare)
-    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(order), F.struct(w.alias("w"), i.alias("i")))), lambda x: x.isNotNull())
+    rarest = {phrase: min(phrase.split(), key=lambda w: (seen.get(w, 0), w)) for _, phrase, _ in NOTICES}
+    keys = sorted({*rarest.values(), *(p.split()[0] for p in PHRASES)})
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(keys), F.struct(w.alias("w"), i.alias("i")))), lambda x: x.isNotNull())
     none = F.array().cast("array<struct<w:string,i:int>>")
-    found = found.withColumn("hits", F.when(F.size("rare") > 0, places).otherwise(none))
+    found = texts.withColumn("hits", F.when(F.arrays_overlap("words", F.array(*map(F.lit, keys))), places).otherwise(none))
     starts = {p: F.transform(F.filter("hits", lambda h: (h["w"] == p.split()[0]) & _stands(F.col("words"), h["i"], p)), lambda h: h["i"])
               for p in PHRASES}
     found = found.withColumn("base", F.array_sort(F.concat(*starts.values())))
     for n, (_, phrase, notice) in enumerate(NOTICES):
-        spelled = notice.split()
-        postings = [(w, i) for i, w in enumerate(spelled) if w in sorted(spelled, key=by_rarity.index)[:3]]
-        begins = F.array_sort(F.flatten(F.array(*(
-            F.transform(F.filter("hits", lambda h: (h["w"] == w) & F.array_contains("rare", w)), lambda h: h["i"] - i)
-            for w, i in postings))))
-        found = found.withColumn("begins", begins)
-        agreed = F.array_distinct(F.filter("begins", lambda b, k: (k > 0) & (F.get(F.col("begins"), F.greatest(k - 1, F.lit(0))) == b)))
-        offset = next(i for i in range(len(spelled)) if spelled[i:i + len(phrase.split())] == phrase.split())
+        spelled, named = notice.split(), phrase.split()
+        offset = next(i for i in range(len(spelled)) if spelled[i:i + len(named)] == named)
+        word, inside = rarest[phrase], named.index(rarest[phrase])
+        begins = F.transform(F.filter("hits", lambda h: (h["w"] == word) & _stands(F.col("words"), h["i"] - inside, phrase)),
+                             lambda h: h["i"] - inside - offset)
         share = lambda b: sum(
             F.coalesce((F.when(b + i >= 0, F.get(F.col("words"), b + i)) == w).cast("int"), F.lit(0)) for i, w in enumerate(spelled)) / len(spelled)
-        verified = F.filter(agreed, lambda b: (b + offset >= 0) & _stands(F.col("words"), F.greatest(b, F.lit(-offset)) + offset, phrase))
-        found = found.withColumn(f"score_{n}", F.when(F.size("hits") > 1, F.array_max(F.transform(verified, share))))
+        found = found.withColumn(f"score_{n}", F.array_max(F.transform(begins, share)))
     base = F.array(*(F.when(F.exists("hits", lambda h: (h["w"] == p.split()[0]) & _stands(F.col("words"), h["i"], p)), F.lit(label))
                      for p, label in PHRASES.items()))
     more = F.array(*(F.when(F.col(f"score_{n}") >= 0.5, F.lit(label)) for n, (label, _, _) in enumerate(NOTICES)))

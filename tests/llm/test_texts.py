@@ -148,6 +148,16 @@ def test_license_phrases(documents, empty, rows):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_every_notice_of_a_long_text_is_labelled(spark):
+    filler = " ".join(WORDS)
+    every = f" {filler} ".join(notice for _, _, notice in licenses.NOTICES)
+    changed = "bound by a copy of the mozilla public license"  # six of the nine words of the notice stand in place
+    frame = spark.createDataFrame([(1, every), (2, changed), (3, f"{filler} free of charge")], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(frame).collect()}
+    assert found[1].labels == ",".join(sorted({label for label, _, _ in licenses.NOTICES}))
+    assert (found[2].labels, found[3].labels) == ("mpl", "")
+
+
 def test_quality_rules(spark, documents, rows):
     for r in quality.judge(documents, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).collect():
         if r.doc_id is not None:
