@@ -1,10 +1,9 @@
-"""Documents that contain items of a benchmark, found by fingerprints of item-sized windows.
+"""Documents that contain items of a benchmark, found by the word runs they share.
 
-Word runs that a document shares with an item say where the item would stand.
-A window of the item's length is taken there and gets a 64-bit SimHash of its
-words. Fingerprints are compared in blocks: with one block more than bits may
-differ, two close fingerprints agree in a whole block, so joining on blocks
-misses none within the radius. The weighted similarity of word shingles decides.
+Each run of five words that a document shares with an item says where the item
+would stand. A window of the item's length is taken there, and the weighted
+similarity of the word runs of both decides. Texts without a common run have
+similarity 0, so no window that is similar enough is left out.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from cadenza.llm.batches import let, stored, with_small
 
 SIZE = 5
 SIMILAR = 0.75
-#: Bits in which fingerprints may differ; 16 blocks of 4 bits cover it.
-RADIUS, BLOCK = 15, 4
 
 
 def _words(text: Column) -> Column:
@@ -38,26 +35,6 @@ def _grams(words: Column) -> Column:
     ).otherwise(F.array().cast("array<long>")))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set if most word hashes have it."""
-
-
-    def fold(hashes: Column) -> Column:
-        def bit(b: Column) -> Column:
-            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
-            return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda done, b: done.bitwiseOR(bit(b)))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), fold)
-
-
-def _blocks(fingerprint: Column) -> Column:
-    """The numbered blocks of a fingerprint."""
-    return F.transform(F.sequence(F.lit(0), F.lit(64 // BLOCK - 1)), lambda i: F.struct(
-        i.alias("block"), F.call_function("shiftright", fingerprint, i * BLOCK).bitwiseAND(F.lit((1 << BLOCK) - 1)).alias("bits")))
-
-
 def _weight(shingles: Column) -> Column:
     """Letters in the shingles: longer words say more than short common ones."""
     return F.aggregate(shingles, F.lit(0), lambda n, s: n + F.length(F.array_join(s, "")))
@@ -66,35 +43,32 @@ def _weight(shingles: Column) -> Column:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row ``(doc_id, item_id, start, similarity)`` for each document and benchmark item it contains.
 
-    ``start`` is the word where the best window begins. Texts are compared in
+    ``start`` is the word where the best window begins, the first of equally good ones. Texts are compared in
     lower case. NULL texts, and texts and items of fewer than five words, give
     no row; equal documents and equal items each give their own rows.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SIZE)
-    items = stored(items.withColumn("length", F.size("words")).withColumn("print", simhash(F.col("words"))))
-    index = stored(items.select("length", F.posexplode(_grams(F.col("words"))).alias("place", "gram")).distinct())
+    items = benchmark.select("item_id", _words(F.col("text")).alias("wording")).where(F.size("wording") >= SIZE)
+    items = stored(items.withColumn("item", F.md5(F.array_join("wording", " ").cast("binary"))))
+    wordings = stored(items.select("item", "wording").dropDuplicates(["item"]))
+    index = stored(wordings.select("item", F.size("wording").alias("length"), F.posexplode(_grams(F.col("wording"))).alias("place", "gram")))
     texts = documents.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("key"), "text")
     grams = texts.select("key", F.posexplode(_grams(_words(F.col("text")))).alias("at", "gram"))
     windows = stored(grams.join(index, "gram").select(
-        "key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length").distinct()
-        .groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("windows")))
+        "key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length", "item").distinct()
+        .groupBy("key").agg(F.collect_list(F.struct("start", "length", "item")).alias("windows")))
     found = (with_small(texts, windows, ["key"]).where("windows is not null").dropDuplicates(["key"])
              .select("key", _words(F.col("text")).alias("words"), "windows")
              .select("key", F.explode(let(F.col("words"), lambda words: F.transform("windows", lambda w: F.struct(
-                 w["start"].alias("start"), w["length"].alias("length"),
+                 w["start"].alias("start"), w["item"].alias("item"),
                  F.slice(words, w["start"] + 1, w["length"]).alias("words"))))).alias("w"))
              .select("key", "w.*"))
-    found = stored(found.withColumn("print", simhash(F.col("words"))))
-    known = items.select("item_id", "length", F.col("words").alias("item"), F.col("print").alias("wanted"),
-                         F.explode(_blocks(F.col("print"))).alias("b"))
-    near = (found.withColumn("b", F.explode(_blocks(F.col("print")))).join(known, ["length", "b"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("wanted"))) <= RADIUS)
-            .dropDuplicates(["key", "start", "length", "item_id"]))
-    mine, theirs = _shingles(F.col("words")), _shingles(F.col("item"))
-    scored = (near.select("key", "item_id", "start", F.array_distinct(mine).alias("x"), F.array_distinct(theirs).alias("y"))
-              .withColumn("similarity", _weight(F.array_intersect("x", "y")) / _weight(F.array_union("x", "y")))
-              .where(F.col("similarity") >= SIMILAR)
-              .groupBy("key", "item_id").agg(F.max_by("start", "similarity").alias("start"), F.max("similarity").alias("similarity")))
+    mine, theirs = _shingles(F.col("words")), _shingles(F.col("wording"))
+    similar = (with_small(found, wordings, ["item"])
+               .select("key", "item", "start", F.array_distinct(mine).alias("x"), F.array_distinct(theirs).alias("y"))
+               .withColumn("similarity", _weight(F.array_intersect("x", "y")) / _weight(F.array_union("x", "y")))
+               .where(F.col("similarity") >= SIMILAR))
+    scored = (similar.join(items.select("item", "item_id"), "item")
+              .groupBy("key", "item_id").agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"), F.max("similarity").alias("similarity")))
     leaks = stored(scored.groupBy("key").agg(F.collect_list(F.struct("item_id", "start", "similarity")).alias("leaks")))
     keyed = documents.select("doc_id", F.md5(F.col("text").cast("binary")).alias("key"))
     return with_small(keyed, leaks, ["key"]).select("doc_id", F.explode("leaks").alias("l")).select("doc_id", "l.*")

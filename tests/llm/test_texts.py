@@ -137,6 +137,20 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found} == {(d, i) for d in (900, 901) for i in (1, 2)}
 
 
+def test_edited_items_are_found_down_to_the_least_similarity(spark):
+    rng = random.Random(5)
+    items, texts = [], []
+    for i in range(120):
+        words = [f"w{rng.randrange(10**6):06}" for _ in range(200)]
+        items.append((i, " ".join(words)))
+        # With the last 28 words changed, 168 of 224 runs of five are shared: 0.75.
+        texts += [(i, " ".join(words[:172] + [f"v{rng.randrange(10**6):06}" for _ in range(28)])),
+                  (1000 + i, " ".join(words[:171] + [f"v{rng.randrange(10**6):06}" for _ in range(29)]))]
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(i, i, 0) for i in range(120)]
+
+
 def test_license_phrases(documents, empty, rows):
     for r in licenses.scan_licenses(documents).collect():
         if r.doc_id is None:
