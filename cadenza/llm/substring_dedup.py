@@ -4,13 +4,16 @@ The corpus is read as a de Bruijn graph whose edges are runs of 20 words.
 Neighbouring edges of a document that share the same smallest inner run of 6
 words (their anchor) form one unbranched path and travel as one row. Equal
 edges have equal anchors, so rows are brought together by anchor, and each edge
-is compared with the first place in the corpus where it stands.
+is compared with the first place in the corpus where it stands. Edges are told
+apart by hashes; before words are removed, they are compared with those at the
+first place.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,13 @@ from cadenza.llm.shingles import hash_windows, hash_words, mix, text_of
 
 WINDOW, ANCHOR = 20, 6
 _PLACE = np.uint64((1 << 24) - 1)
-PATHS = "anchor long, doc_id long, tag int, start int, edges array<int>"
-SPANS = "doc_id long, tag int, start int, stop int"
+PATHS = "anchor long, doc_id long, tag int, start int, edges array<long>"
+SPANS = "doc_id long, tag int, start int, stop int, from_id long, from_tag int, from_start int"
+PASSAGE = ["from_id", "from_tag", "from_start", "size"]
 
 
 def _paths(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The unbranched paths of some texts.
-
-    An edge is named by 32 bits besides the 64 bits of its anchor.
-    """
+    """The unbranched paths of some texts."""
     words, ends = hash_words(batch.column("text"))
     if len(words) < WINDOW:
         words = np.zeros(WINDOW, np.uint64)
@@ -50,7 +51,7 @@ def _paths(batch: pa.RecordBatch) -> pa.RecordBatch:
         span += step
     place = (smallest & _PLACE).astype(np.int64)
     at = np.flatnonzero(valid)
-    place, edges = place[at], (hash_windows(words, WINDOW)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    place, edges = place[at], hash_windows(words, WINDOW)[at].view(np.int64)
     new = np.ones(len(at), bool)
     new[1:] = (place[1:] != place[:-1]) | (owner[at[1:]] != owner[at[:-1]])
     heads = np.flatnonzero(new)
@@ -64,11 +65,11 @@ def _paths(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of edges that an earlier place already has; rows come in the order of anchor, document and start.
+    """Spans of edges that an earlier place already has, and that place; rows come in the order of anchor, document and start.
 
     Only the distinct edges of the anchor at hand are remembered between batches.
     """
-    last, kept = None, [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    last, kept = None, [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -79,34 +80,59 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         start = batch.column("start").to_numpy()[row].astype(np.int64) + place
         doc = batch.column("doc_id").to_numpy()[row]
-        edge = lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+        tag = batch.column("tag").to_numpy()[row]
+        edge = lists.flatten().to_numpy().view(np.uint64)
         name = anchor[row].view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + edge
         if last != anchor[0]:
             kept = [k[:0] for k in kept]
         before = len(kept[0])
-        names, docs, starts = (np.concatenate(x) for x in zip(kept, (name, doc, start), strict=True))
+        names, docs, starts, tags = (np.concatenate(x) for x in zip(kept, (name, doc, start, tag), strict=True))
         _, first, inverse = np.unique(names, return_index=True, return_inverse=True)
         first_of = first[inverse]
         later = ((docs != docs[first_of]) | (starts != starts[first_of]))[before:]
+        source = first_of[before:]
         last = anchor[-1]
         mine = np.concatenate([np.full(before, anchor[0]), anchor[row]]) == last
         firsts = first[mine[first]]
-        kept = [names[firsts], docs[firsts], starts[firsts]]
+        kept = [names[firsts], docs[firsts], starts[firsts], tags[firsts]]
         at = np.flatnonzero(later)
         if not len(at):
             continue
         new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]])
+        source = source[at]
+        new[1:] = ((np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]]) | (np.diff(starts[source]) != 1)
+                   | (np.diff(docs[source]) != 0) | (tags[source[1:]] != tags[source[:-1]]))
         heads = np.flatnonzero(new)
+        source = source[heads]
         tails = np.append(heads[1:], len(at)) - 1
         rows = pa.array(row[at[heads]])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(rows), batch.column("tag").take(rows), pa.array(start[at[heads]].astype(np.int32)),
-             pa.array((start[at[tails]] + WINDOW).astype(np.int32))], ["doc_id", "tag", "start", "stop"])
+             pa.array((start[at[tails]] + WINDOW).astype(np.int32)), pa.array(docs[source]), pa.array(tags[source]),
+             pa.array(starts[source].astype(np.int32))], ["doc_id", "tag", "start", "stop", "from_id", "from_tag", "from_start"])
+
+
+def _digest(words: list[bytes], start: int, stop: int) -> bytes:
+    return sha256(b" ".join(words[start:stop])).digest()
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of the words at the wanted places of each text."""
+    for batch in cut(batches, "text"):
+        found = []
+        for doc, tag, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text", "wanted")), strict=True):
+            words = text.encode().split()
+            found += [(doc, tag, w["from_start"], w["size"], _digest(words, w["from_start"], w["from_start"] + w["size"])) for w in wanted]
+        columns = zip(*found, strict=True) if found else [[]] * 5
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*PASSAGE, "digest"])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """For each document with words to remove: sorted spans ``(start, stop)`` of word numbers.
+    """For each document with words to remove: spans ``(start, stop, digest)`` of word numbers.
+
+    ``digest`` is that of the words at the earlier place; a span repeats them
+    only if its own words have the same.
 
     ``tag``, a hash of the text, tells rows with the same id apart.
     """
@@ -117,18 +143,28 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id is not null").select("doc_id", F.hash("text").alias("tag"), "text")
     spans = (rows.mapInArrow(paths, PATHS).repartition("anchor")
              .sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_later, SPANS))
-    # Spans that touch become one: a running maximum of the ends would need a window per document,
-    # so the few spans of a document are folded in order instead.
+    # Spans that go on at the same earlier place become one: a running maximum of the ends would need a
+    # window per document, so the few spans of a document are folded in order instead.
+    span = "struct<from_id:bigint,from_tag:int,shift:int,start:int,stop:int>"
+    end = lambda done: F.get(done, F.size(done) - 1)
     fold = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("start", "stop"))),
-        F.array().cast("array<struct<start:int,stop:int>>"),
+        F.array_sort(F.collect_set(F.struct("from_id", "from_tag", (F.col("from_start") - F.col("start")).alias("shift"), "start", "stop"))),
+        F.array().cast(f"array<{span}>"),
         lambda done, x: F.when(
-            (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["stop"] >= x["start"]),
+            (F.size(done) > 0) & (end(done)["from_id"] == x["from_id"]) & (end(done)["from_tag"] == x["from_tag"])
+            & (end(done)["shift"] == x["shift"]) & (end(done)["stop"] >= x["start"]),
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.get(done, F.size(done) - 1)["start"].alias("start"),
-                F.greatest(F.get(done, F.size(done) - 1)["stop"], x["stop"]).alias("stop")))))
+                x["from_id"].alias("from_id"), x["from_tag"].alias("from_tag"), x["shift"].alias("shift"),
+                end(done)["start"].alias("start"), F.greatest(end(done)["stop"], x["stop"]).alias("stop")))))
         .otherwise(F.concat(done, F.array(x))))
-    return spans.groupBy("doc_id", "tag").agg(fold.alias("spans"))
+    spans = stored(spans.groupBy("doc_id", "tag").agg(fold.alias("spans")).select("doc_id", "tag", F.explode("spans").alias("s")).select(
+        "doc_id", "tag", "s.start", "s.stop", "s.from_id", "s.from_tag", (F.col("s.start") + F.col("s.shift")).alias("from_start"),
+        (F.col("s.stop") - F.col("s.start")).alias("size")))
+    wanted = stored(spans.select(*PASSAGE).distinct().groupBy(F.col("from_id").alias("doc_id"), F.col("from_tag").alias("tag"))
+                    .agg(F.collect_list(F.struct("from_start", "size")).alias("wanted")))
+    passages = stored(with_small(rows, wanted, ["doc_id", "tag"]).where("wanted is not null").select("doc_id", "tag", "text", "wanted")
+                      .mapInArrow(_passages, "from_id long, from_tag int, from_start int, size int, digest binary").dropDuplicates(PASSAGE))
+    return with_small(spans, passages, PASSAGE).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "stop", "digest")).alias("spans"))
 
 
 def remove_words(text: str, spans: list[dict]) -> tuple[str, list[str], int]:
@@ -166,11 +202,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
-
         for batch in cut(batches, "text"):
             texts, found = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+                if spans:
+                    words = text.encode().split()
+                    spans = [s for s in spans if _digest(words, s["start"], s["stop"]) == s["digest"]]
                 if spans:
                     text, kept, count = remove_words(text, spans)
                     kept = " ".join(kept).encode()

@@ -112,6 +112,16 @@ def test_repeated_words_are_removed(documents, empty, rows):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_only_equal_words_count_as_repeated(spark):
+    # Made-up words of 2048 letters: polynomial hashes modulo 2**64 cannot tell them apart.
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    start = " ".join(f"w{i}" for i in range(19))
+    frame = spark.createDataFrame([(1, f"{start} {one}"), (2, f"{start} {other}"), (3, f"{start} {one}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(frame).collect()} == {1: 0, 2: 0, 3: 20}
+
+
 def test_near_duplicate_groups_equal_brute_force(documents, empty, rows):
     def shingles(text):
         words = (text or "").encode().lower().split()
