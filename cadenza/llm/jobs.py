@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import (
+    alignment,
     archives,
     byte_pairs,
     decontaminate,
@@ -19,7 +21,10 @@ from cadenza.llm import (
     quality,
     substring_dedup,
     token_counts,
+    vector_codes,
+    vector_search,
 )
+from cadenza.llm.batches import stored, with_small
 from cadenza.session import checkpoint_root
 
 
@@ -90,3 +95,29 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(_table(spark, base_dir, "pages"))
+
+
+def vector_compression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every vector, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    rows, books = vector_codes.compress(_table(spark, base_dir, "embeddings"))
+    label = [F.col("label").isNull().alias("no_label"), F.coalesce("label", F.lit(0)).alias("of_label")]
+    rows = rows.select("*", *label)
+    errors = stored(rows.groupBy("no_label", "of_label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return with_small(rows, errors, ["no_label", "of_label"]).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary divide every document."""
+    rows = alignment.align(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    rows = rows.withColumns({"n_groups": F.size("links").cast("long"), "groups_sha256": digest}).drop("groups")
+    return alignment.weigh_links(rows).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+                                              "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return vector_search.search(vectors.where("vec_id % 100 = 0"), vectors)
