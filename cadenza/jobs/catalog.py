@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import catalog, maintenance
+from cadenza.operators import catalog, integrity, maintenance, playlists
+from cadenza.plans import changes
 from cadenza.session import use_utc
 from cadenza.sources.outputs import publish, run_folder
 from cadenza.sources.tables import Tables
@@ -103,3 +104,20 @@ def validate_records(spark: SparkSession, base_dir: str, out: str | None = None)
 
 def validate_media(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.validate_media(_t(spark, base_dir).objects)
+
+
+def playlist_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return playlists.playlist_contents(t.playlists, t.playlist_tracks, t.tracks, t.artists)
+
+
+def catalog_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    names = {name for table, _, target in integrity.REFERENCES for name in (table, target)}
+    return integrity.broken_references({name: getattr(t, name) for name in names})
+
+
+def provider_catalog_sync(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the next tracks with what the external catalog delivered; return delivered and lacking tracks."""
+    t = _t(spark, base_dir)
+    return changes.sync_provider_tracks(t.provider_payloads, t.tracks, run_folder(spark, "provider-sync", out))

@@ -19,6 +19,7 @@ from cadenza.session import scratch_path, use_utc
 from cadenza.sources import event_log
 from cadenza.sources.outputs import land, publish, publish_by_month, run_folder
 from cadenza.sources.tables import Tables
+from cadenza.sources.versioned import KeyedTable, VersionedTable
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -90,17 +91,23 @@ def registry_upsert(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str |
     return publish({"registry": registry}, run_folder(spark, "registry", out))["registry"].drop("id")
 
 
+def _merged(rows: DataFrame, key: str, root: str) -> DataFrame:
+    """Merge ``rows`` by ``key`` into the table under ``root`` and return the stored rows of their keys."""
+    table = KeyedTable(rows.sparkSession, root, rows.schema, key)
+    table.merge(rows)
+    return table.read().join(rows.select(key), key, "left_semi").select(*rows.columns)
+
+
 def upload_events(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Write one upload event for each newly staged path."""
-    events = etl.upload_events(_staged(_t(spark, base_dir)), as_of)
-    return publish({"upload_events": events}, run_folder(spark, "upload-events", out))["upload_events"]
+    """Keep one upload event for each newly staged path in the table ``out``, also if runs overlap."""
+    return _merged(etl.upload_events(_staged(_t(spark, base_dir)), as_of), "s3_path", run_folder(spark, "upload-events", out))
 
 
 def upload_search_documents(spark: SparkSession, base_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Write one search document for each newly staged path."""
+    """Keep one search document for each newly staged path in the table ``out``, also if runs overlap."""
     t = _t(spark, base_dir)
     documents = etl.upload_search_documents(_staged(t), t.users, as_of)
-    return publish({"documents": documents}, run_folder(spark, "upload-documents", out))["documents"]
+    return _merged(documents, "s3_path", run_folder(spark, "upload-documents", out))
 
 
 def daily_upload_stats(spark: SparkSession, base_dir: str, as_of=AS_OF, current: str | None = None,
@@ -133,12 +140,19 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                              "user_events": t.user_events, "file_registry": t.file_registry})
 
 
+EVENT_LOGS = ("track_events", "search_events", "api_requests", "user_events")
+
+
+def _logs(t: Tables, root: str) -> dict[str, VersionedTable]:
+    """The event logs kept by month under ``root``; those that are not there yet start as the tables."""
+    return {name: runs.stored_log(getattr(t, name), f"{root}/{name}") for name in EVENT_LOGS}
+
+
 def system_monitoring_run(spark: SparkSession, base_dir: str, as_of=AS_OF, metrics_log: str | None = None,
-                          out: str | None = None) -> DataFrame:
-    """Log the metrics of the system, plan the retention of all logs and list expired temp objects."""
+                          out: str | None = None, logs: str | None = None) -> DataFrame:
+    """Log the metrics of the system, remove expired rows from the stored logs and list expired temp objects."""
     t = _t(spark, base_dir)
-    logs = {n: getattr(t, n) for n in ("track_events", "search_events", "api_requests", "user_events")}
-    return runs.monitoring_run(t.users, t.track_events, t.user_events, t.objects, _staged(t), logs,
+    return runs.monitoring_run(t.users, t.track_events, t.user_events, t.objects, _staged(t), _logs(t, run_folder(spark, "logs", logs)),
                                run_folder(spark, "metrics-log", metrics_log), run_folder(spark, "monitoring", out), as_of)
 
 
@@ -171,11 +185,9 @@ def approx_track_listeners(spark: SparkSession, base_dir: str, as_of=AS_OF, days
     return rollups.approx_track_listeners(daily, events, as_of, days)
 
 
-def event_retention(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    t = _t(spark, base_dir)
-    return retention.event_retention({"track_events": t.track_events, "search_events": t.search_events,
-                                      "api_requests": t.api_requests, "user_events": t.user_events},
-                                     as_of)
+def event_retention(spark: SparkSession, base_dir: str, as_of=AS_OF, logs: str | None = None) -> DataFrame:
+    """Remove expired rows from the logs stored under ``logs``, and count what is kept and what went."""
+    return runs.event_retention(_logs(_t(spark, base_dir), run_folder(spark, "logs", logs)), as_of)
 
 
 ADHOC_DEFAULT_SQL = (

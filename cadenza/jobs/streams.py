@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import etl, ingest, rollups
 from cadenza.session import scratch_path, use_utc
-from cadenza.sources.tables import read_table
-from cadenza.streaming import streams
+from cadenza.sources.outputs import run_folder
+from cadenza.sources.tables import SCHEMAS, read_table
+from cadenza.streaming import running, streams
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -23,6 +24,12 @@ def table_glob(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name[:-1]}[{name[-1]}].parquet")
 
 
+def read_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Parquet files of the table ``name`` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
+
+
 def _run(spark: SparkSession, starter, source_name: str, base_dir: str, reader) -> str:
     use_utc(spark)
     root = scratch_path(spark, f"stream-{uuid.uuid4().hex}")
@@ -68,6 +75,24 @@ def stream_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
         "processing_status")
 
 
+def stream_log_rollups(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Take in what has arrived in the request and search logs, and return both daily rollups stored in ``out``."""
+    out = run_folder(use_utc(spark), "log-rollups", out)
+    started = [start(read_stream(spark, table_glob(base_dir, name), name), os.path.join(out, name), os.path.join(out, f"{name}-checkpoint"))
+               for name, start in (("api_requests", running.stream_endpoint_rollup), ("search_events", running.stream_search_rollup))]
+    for query in started:
+        query.awaitTermination()
+    return running.log_rollups(spark, os.path.join(out, "api_requests"), os.path.join(out, "search_events"))
+
+
+def stream_sliding_activity(spark: SparkSession, base_dir: str, minutes: int = 60, slide: int = 15, out: str | None = None) -> DataFrame:
+    """Take in what has arrived in the track log, and return the windows stored in ``out``."""
+    out = run_folder(use_utc(spark), "sliding-activity", out)
+    events = read_stream(spark, table_glob(base_dir, "track_events"), "track_events")
+    running.stream_sliding_activity(events, out, os.path.join(out, "checkpoint"), minutes, slide).awaitTermination()
+    return spark.read.parquet(os.path.join(out, "windows")).drop("day")
+
+
 STREAM_ACTIVITY_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', timestamp)) AS window_start,
        time_bucket(INTERVAL 1 HOUR, timezone('UTC', timestamp)) + INTERVAL 1 HOUR AS window_end,

@@ -95,3 +95,8 @@ def user_report(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30)
 def user_analytics_bundle(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
     t = _t(spark, base_dir)
     return users.user_analytics_bundle(t.search_events, t.track_events, as_of, days)
+
+
+def listener_retention(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    t = _t(spark, base_dir)
+    return users.listener_retention(t.users, t.track_events, as_of)

@@ -22,25 +22,7 @@ def expired(date_col: Column, as_of, years: int) -> Column:
     return F.add_months(date_col, 12 * years) <= F.lit(as_utc(as_of).date())
 
 
-def event_retention(logs: dict[str, DataFrame], as_of=AS_OF,
-                    policy: dict[str, int] | None = None) -> DataFrame:
-    """Per log: kept rows, expired rows and the oldest kept date."""
-    policy = {**DEFAULT_POLICY, **(policy or {})}
-    parts = []
-    for name, df in logs.items():
-        d = F.to_date("timestamp")
-        gone = expired(d, as_of, policy[name])
-        parts.append(df.agg(
-            F.lit(name).alias("log"),
-            F.count_if(~gone).alias("kept_rows"),
-            F.count_if(gone).alias("expired_rows"),
-            F.min(F.when(~gone, d)).alias("oldest_kept_date")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
+#: What one run finds in each log, with the default policy and reporting time.
 EVENT_RETENTION_SQL = """
 WITH t AS (
   SELECT 'track_events' AS log, CAST(timezone('UTC', timestamp) AS DATE) AS d, 2 AS y FROM track_events
@@ -57,14 +39,12 @@ FROM t GROUP BY log
 
 
 def retention_actions(stored_log: DataFrame, as_of=AS_OF, years: int = 2) -> DataFrame:
-    """Per month of a stored log: 'keep', 'rewrite' or 'drop', with row counts.
-
-    Computed from the ``date`` column of the stored log in one aggregation
-    per month (the partition column).
-    """
-    gone = expired(F.col("date"), as_of, years)
+    """Per month of a stored log: 'keep', 'rewrite' or 'drop', with row counts and the oldest kept date."""
+    day = F.to_date("timestamp")
+    gone = F.coalesce(expired(day, as_of, years), F.lit(False))
     per_month = stored_log.groupBy("month").agg(
-        F.count_if(~gone).alias("kept_rows"), F.count_if(gone).alias("expired_rows"))
+        F.count_if(~gone).alias("kept_rows"), F.count_if(gone).alias("expired_rows"),
+        F.min(F.when(~gone, day)).alias("oldest_kept_date"))
     return per_month.withColumn(
         "action",
         F.when(F.col("expired_rows") == 0, F.lit("keep"))
@@ -73,4 +53,5 @@ def retention_actions(stored_log: DataFrame, as_of=AS_OF, years: int = 2) -> Dat
 
 
 def kept_rows(stored_log: DataFrame, as_of=AS_OF, years: int = 2) -> DataFrame:
-    return stored_log.where(~expired(F.col("date"), as_of, years))
+    """The rows that have not expired; rows without a time stay."""
+    return stored_log.where(~F.coalesce(expired(F.to_date("timestamp"), as_of, years), F.lit(False)))

@@ -454,3 +454,50 @@ def user_analytics_bundle(search_events: DataFrame, track_events: DataFrame, as_
                           "clicked_result_type", "search_type")).alias("search_history"))
     return (stats.join(top, "user_id", "left").join(timeline, "user_id", "left")
             .join(history, "user_id", "left"))
+
+
+#: Months that one 64-bit set holds.
+_MONTHS = 60
+
+
+def listener_retention(users: DataFrame, track_events: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per month of registration and month since: how many of its users played music.
+
+    The plays of a user become one set of bits, a bit a month, in a single pass
+    over the events; only these sets meet the users. Months in which nobody played
+    are listed too.
+    """
+    def month(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time) - 1
+
+    end = as_utc(as_of)
+    last = end.year * 12 + end.month - 1
+    joined = users.where(F.col("created_at") <= ts_lit(end)).select(F.col("id").alias("user_id"), month("created_at").alias("cohort"))
+    bit = F.expr(f"shiftleft(1L, cast(month % {_MONTHS} as int))")
+    active = (track_events.where(is_play() & known_user() & (F.col("timestamp") <= ts_lit(end)))
+              .select("user_id", month("timestamp").alias("month"))
+              .groupBy("user_id", F.floor(F.col("month") / _MONTHS).alias("block")).agg(F.bit_or(bit).alias("months")))
+    played = (active.join(joined, "user_id")
+              .select("cohort", "block", "months", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS - 1))).alias("bit"))
+              .where("bit_get(months, bit) = 1")
+              .groupBy("cohort", (F.col("block") * _MONTHS + F.col("bit") - F.col("cohort")).cast("int").alias("month_number"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users")).withColumn(
+        "month_number", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("cohort"))))
+    active_users = F.coalesce("active_users", F.lit(0).cast("long"))
+    return cohorts.join(played, ["cohort", "month_number"], "left").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        "month_number", "cohort_users", active_users.alias("active_users"), (active_users / F.col("cohort_users")).alias("retention"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH u AS (SELECT id, date_trunc('month', timezone('UTC', created_at)) AS m FROM users WHERE created_at <= TIMESTAMPTZ '2026-03-31 23:59:59+00'),
+p AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', timestamp)) AS m FROM track_events
+      WHERE action = 'play' AND timestamp <= TIMESTAMPTZ '2026-03-31 23:59:59+00'),
+c AS (SELECT m, count(*) AS n FROM u GROUP BY m),
+s AS (SELECT m, n, unnest(range(0, CAST(datediff('month', m, DATE '2026-03-31') AS BIGINT) + 1)) AS k FROM c),
+a AS (SELECT u.m, datediff('month', u.m, p.m) AS k, count(*) AS n FROM u JOIN p ON p.user_id = u.id GROUP BY 1, 2)
+SELECT CAST(s.m AS DATE) AS cohort_month, CAST(s.k AS INTEGER) AS month_number, CAST(s.n AS BIGINT) AS cohort_users,
+  CAST(coalesce(a.n, 0) AS BIGINT) AS active_users, coalesce(a.n, 0) / s.n AS retention
+FROM s LEFT JOIN a ON a.m = s.m AND a.k = s.k
+"""

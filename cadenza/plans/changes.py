@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators import maintenance, search
+from cadenza.operators import maintenance, provider, search
 from cadenza.operators.ingest import playlist_event_fanout
 from cadenza.sources.outputs import land, publish
 
@@ -74,3 +74,18 @@ def log_playlist_actions(actions: DataFrame, out: str, batch_id: str) -> DataFra
     events = playlist_event_fanout(actions)
     return land(events.where("kind = 'user'"), out, batch_id, log="user_log").unionByName(
         land(events.where("kind = 'track'"), out, batch_id, log="track_log"))
+
+
+def sync_provider_tracks(payloads: DataFrame, tracks: DataFrame, out: str) -> DataFrame:
+    """Write the next tracks, provider tracks that the catalog lacks, and quarantined payloads with their reason.
+
+    Returns the tracks that have a payload, and the lacking ones without a
+    ``track_id``. Running again with the next tracks changes nothing.
+    """
+    whole, quarantined = provider.split_payloads(payloads)
+    details = publish({"quarantined": quarantined, "details": provider.latest_details(whole)}, out)["details"]
+    stored = publish({"tracks": provider.sync_tracks(tracks, details), "unknown": provider.unknown_tracks(tracks, details)}, out)
+    delivered = stored["tracks"].join(details.select("provider_id"), "provider_id", "left_semi")
+    columns = list(provider.FIELDS)
+    return delivered.select("provider_id", F.col("id").alias("track_id"), *columns).unionByName(
+        stored["unknown"].withColumn("track_id", F.lit(None).cast("long")))

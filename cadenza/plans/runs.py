@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from cadenza.functions.time import AS_OF, as_utc
 from cadenza.operators import etl, retention, rollups
 from cadenza.sources import event_log
 from cadenza.sources.outputs import month_of, publish
+from cadenza.sources.versioned import VersionedTable
 
 
 def _version(out: str, table: str, run_id: str) -> str:
@@ -132,38 +134,56 @@ def rollup_refresh(spark: SparkSession, logs: dict[str, str], new_rows: dict[str
     return summary
 
 
+def apply_retention(log: VersionedTable, as_of=AS_OF, years: int = 2) -> DataFrame:
+    """Remove the expired rows of a log kept by month, and return what was done with each month.
+
+    Months whose rows all expired are dropped, months that hold expired and kept
+    rows are written anew, all others keep their files. The log changes in one
+    step: until then, and if the run stops, readers see it as it was.
+    """
+    # One row for each month that the log has.
+    actions = retention.retention_actions(log.read(), as_of, years).collect()
+    changed = {action: [r.month for r in actions if r.action == action] for action in ("drop", "rewrite")}
+    if changed["drop"] or changed["rewrite"]:
+        kept = retention.kept_rows(log.read(changed["rewrite"]), as_of, years) if changed["rewrite"] else None
+        log.replace(changed["drop"] + changed["rewrite"], kept)
+    return log.spark.createDataFrame(
+        actions, "month int, kept_rows long, expired_rows long, oldest_kept_date date, action string")
+
+
+def stored_log(rows: DataFrame, root: str) -> VersionedTable:
+    """The log kept by month under ``root``, which starts with ``rows`` if it holds nothing yet.
+
+    Rows without a time are in month 0.
+    """
+    monthly = rows.withColumn("month", F.coalesce(month_of(), F.lit(0)))
+    log = VersionedTable(rows.sparkSession, root, monthly.schema, "month")
+    if not log.versions():
+        log.append(monthly)
+    return log
+
+
+def event_retention(logs: dict[str, VersionedTable], as_of=AS_OF, policy: dict[str, int] | None = None) -> DataFrame:
+    """Remove expired rows from all logs; per log, the kept and removed rows and the oldest kept date."""
+    policy = {**retention.DEFAULT_POLICY, **(policy or {})}
+    done = [apply_retention(log, as_of, policy[name]).agg(
+        F.lit(name).alias("log"), F.coalesce(F.sum("kept_rows"), F.lit(0)).alias("kept_rows"),
+        F.coalesce(F.sum("expired_rows"), F.lit(0)).alias("expired_rows"), F.min("oldest_kept_date").alias("oldest_kept_date"))
+        for name, log in logs.items()]
+    return reduce(DataFrame.unionByName, done)
+
+
 def monitoring_run(users: DataFrame, track_events: DataFrame, user_events: DataFrame, objects: DataFrame,
-                   staged: DataFrame, logs: dict[str, DataFrame], metrics_log: str, out: str, as_of=AS_OF) -> DataFrame:
-    """Append the metrics record as JSON to ``metrics_log`` and return it.
+                   staged: DataFrame, logs: dict[str, VersionedTable], metrics_log: str, out: str, as_of=AS_OF) -> DataFrame:
+    """Append the metrics record as JSON to ``metrics_log``, apply the retention, and return the record.
 
-    Into the new folder ``out`` go the retention action of every month of each
-    log, the staged uploads that retention keeps, and the expired temp objects.
+    Expired rows leave ``logs``. Into the new folder ``out`` go what was removed
+    from each log, the staged uploads that stay, and the expired temp objects.
     """
-    months = {f"retention_{name}": retention.retention_actions(
-        rows.withColumns({"date": F.to_date("timestamp"), "month": month_of()}), as_of, retention.DEFAULT_POLICY[name])
-        for name, rows in logs.items()}
     stored = publish({
         "record": etl.monitoring_record(users, track_events, user_events, objects, as_of),
         "expired_temp": etl.expired_temp_objects(objects, as_of),
-        "kept_staging": etl.etl_retention(staged, None, as_of)[0], **months}, out)["record"]
+        "kept_staging": etl.etl_retention(staged, None, as_of)[0]}, out)["record"]
     stored.select(F.to_json(F.struct(*stored.columns))).write.mode("append").text(metrics_log)
+    publish({"retention": event_retention(logs, as_of)}, out)
     return stored
-
-
-def apply_retention(spark: SparkSession, log_root: str, out: str, as_of=AS_OF, years: int = 2) -> DataFrame:
-    """Plan and stage the retention of one month-partitioned log.
-
-    Months are classified from one aggregation: untouched months are left
-    where they are, fully expired months are listed for removal, and only
-    the boundary months (both kept and expired rows) are rewritten, with
-    their kept rows, under ``out/month=<m>``. Returns the per-month actions;
-    swapping the rewritten months in and removing the dropped ones is left
-    to the table's owner, so no data under ``log_root`` is deleted here.
-    """
-    stored = spark.read.parquet(log_root)
-    actions = retention.retention_actions(stored, as_of, years)
-    boundary = actions.where(F.col("action") == "rewrite").select("month")
-    kept = retention.kept_rows(stored.join(F.broadcast(boundary), "month", "left_semi"), as_of, years)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    kept.write.mode("overwrite").partitionBy("month", "batch").parquet(out)
-    return actions

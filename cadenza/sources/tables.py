@@ -79,6 +79,18 @@ FILE_REGISTRY = _schema(
     ("bucket_name", _S), ("upload_timestamp", _TS), ("last_accessed", _TS),
     ("metadata", _MAP), ("status", _S))
 
+PLAYLISTS = _schema(
+    ("id", _L), ("user_id", _L), ("name", _S), ("description", _S), ("is_public", _B),
+    ("created_at", _TS), ("updated_at", _TS))
+
+PLAYLIST_TRACKS = _schema(("id", _L), ("playlist_id", _L), ("track_id", _L), ("position", _I), ("added_at", _TS))
+
+USER_PREFERENCES = _schema(
+    ("id", _L), ("user_id", _L), ("genre_id", _L), ("artist_id", _L), ("preference_score", _D),
+    ("created_at", _TS), ("updated_at", _TS))
+
+PROVIDER_PAYLOADS = _schema(("provider_id", _S), ("kind", _S), ("landed_at", _TS), ("payload", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "track_events": TRACK_EVENTS,
     "search_events": SEARCH_EVENTS,
@@ -92,6 +104,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "tracks": TRACKS,
     "objects": OBJECTS,
     "file_registry": FILE_REGISTRY,
+    "playlists": PLAYLISTS,
+    "playlist_tracks": PLAYLIST_TRACKS,
+    "user_preferences": USER_PREFERENCES,
+    "provider_payloads": PROVIDER_PAYLOADS,
 }
 
 EVENT_LOGS = ("track_events", "search_events", "api_requests", "user_events")

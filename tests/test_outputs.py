@@ -100,5 +100,5 @@ def test_stored_months_and_days_are_renewed_by_key(spark, small, tmp_path):
 def test_monitoring_writes_its_record_and_plans(spark, small, tmp_path):
     record = pipelines.system_monitoring_run(spark, small, metrics_log=str(tmp_path / "metrics"), out=str(tmp_path / "run"))
     assert spark.read.json(str(tmp_path / "metrics")).first().total_users == record.first().total_users
-    months = spark.read.parquet(str(tmp_path / "run" / "retention_track_events"))
-    assert months.agg(F.sum(F.col("kept_rows") + F.col("expired_rows"))).first()[0] == record.first().total_track_events
+    logs = spark.read.parquet(str(tmp_path / "run" / "retention")).where("log = 'track_events'")
+    assert logs.agg(F.sum(F.col("kept_rows") + F.col("expired_rows"))).first()[0] == record.first().total_track_events

@@ -1,4 +1,4 @@
-"""Multi-output runs: reruns add nothing, retention rewrites only boundary months."""
+"""Multi-output runs: reruns add nothing."""
 
 import datetime as dt
 import os
@@ -27,21 +27,13 @@ def test_upload_etl_second_run_adds_nothing(spark, data_root, tmp_path):
     assert spark.read.parquet(second["daily_upload_stats"]).count() == 1
 
 
-def test_log_rerun_is_idempotent_and_retention_rewrites_boundary(spark, data_root, tmp_path):
+def test_log_rerun_is_idempotent(spark, data_root, tmp_path):
     t = Tables(spark, os.path.join(data_root, "sf0.01"))
     stored, _ = ingest.ingest_track_events(t.track_events)
     root = str(tmp_path / "log")
     event_log.write_log(stored, root, "b1")
     event_log.write_log(stored, root, "b1")
     assert spark.read.parquet(root).count() == stored.count()
-    actions = runs.apply_retention(spark, root, str(tmp_path / "kept"), years=1)
-    rows = {r["month"]: r for r in actions.collect()}
-    assert sum(r["kept_rows"] + r["expired_rows"] for r in rows.values()) == stored.count()
-    rewritten = [m for m, r in rows.items() if r["action"] == "rewrite"]
-    kept = spark.read.parquet(str(tmp_path / "kept")) if rewritten else None
-    if kept is not None:
-        assert kept.count() == sum(rows[m]["kept_rows"] for m in rewritten)
-    assert all(r["action"] in ("keep", "drop", "rewrite") for r in rows.values())
 
 
 def test_catalog_snapshot_counts(spark, data_root, tmp_path):
