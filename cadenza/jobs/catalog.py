@@ -86,7 +86,7 @@ def genre_catalog_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return catalog.user_relations(t.users, t.artists)
+    return catalog.user_relations(t.users, t.artists, t.playlists, t.user_preferences)
 
 
 def object_inventory(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:

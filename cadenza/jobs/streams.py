@@ -75,6 +75,17 @@ def stream_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
         "processing_status")
 
 
+def stream_log_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Land what has arrived in the search, request and account logs, and return the rows stored in ``out``."""
+    out = run_folder(use_utc(spark), "log-ingest", out)
+    outs = {log: os.path.join(out, log) for log in streams.LOGS}
+    started = [streams.stream_log_ingest(read_stream(spark, table_glob(base_dir, table), table), log, outs[log], f"{outs[log]}-checkpoint")
+               for log, (table, _, _) in streams.LOGS.items()]
+    for query in started:
+        query.awaitTermination()
+    return streams.landed_logs(spark, outs)
+
+
 def stream_log_rollups(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Take in what has arrived in the request and search logs, and return both daily rollups stored in ``out``."""
     out = run_folder(use_utc(spark), "log-rollups", out)
@@ -103,6 +114,10 @@ SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', timestamp)) AS window_start,
        CAST(count(*) FILTER (WHERE action = 'skip') AS BIGINT) AS skips
 FROM track_events GROUP BY 1, 2
 """
+STREAM_LOG_INGEST_SQL = "\nUNION ALL ".join(
+    f"SELECT '{log}' AS log, timestamp, date, month, user_id AS actor_id, {label} AS label, session_id FROM ({rows})"
+    for log, label, rows in (("search", "query", ingest.SEARCH_EVENT_INGEST_SQL), ("api", "endpoint", ingest.API_REQUEST_INGEST_SQL),
+                             ("user", "action", ingest.USER_EVENT_INGEST_SQL)))
 STREAM_INGEST_SQL = ingest.TRACK_EVENT_INGEST_SQL
 STREAM_DAILY_ROLLUPS_SQL = rollups.DAILY_TRACK_ROLLUP_SQL
 STREAM_NEW_FILES_SQL = etl.STAGE_UPLOADS_SQL

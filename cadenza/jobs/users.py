@@ -100,3 +100,8 @@ def user_analytics_bundle(spark: SparkSession, base_dir: str, as_of=AS_OF, days:
 def listener_retention(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     t = _t(spark, base_dir)
     return users.listener_retention(t.users, t.track_events, as_of)
+
+
+def user_profiles(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    t = _t(spark, base_dir)
+    return users.user_profiles(t.users, t.artists, t.playlists, t.user_preferences, t.track_events, t.tracks, t.genres, as_of)

@@ -293,20 +293,26 @@ FROM genres g
 """
 
 
-def user_relations(users: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each user with their linked artist profile (if any).
-
-    Playlists and stored preferences are not part of the service's data
-    files; their columns are kept as empty lists so the record shape is
-    stable when those tables are added.
-    """
+def user_relations(users: DataFrame, artists: DataFrame, playlists: DataFrame, preferences: DataFrame) -> DataFrame:
+    """Each user with their artist profiles, playlists and stored preferences, all in id order and [] if there are none."""
     profile = artists.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("id").alias("artist_profile_id"),
         F.sort_array(F.collect_list("id")).alias("artist_ids"))
-    return users.select(F.col("id").alias("user_id"), "username", "email", "role").join(
-        profile, "user_id", "left").select(
-        "user_id", "username", "email", "role", "artist_profile_id",
-        F.coalesce("artist_ids", F.array().cast("array<bigint>")).alias("artist_ids"))
+    owned = playlists.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", "name", "is_public"))).alias("playlists"))
+    rated = preferences.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", "genre_id", "artist_id", "preference_score"))).alias("preferences"))
+    rows = users.select(F.col("id").alias("user_id"), "username", "email", "role")
+    for part in (profile, owned, rated):
+        rows = rows.join(part, "user_id", "left")
+    return rows.select("user_id", "username", "email", "role", "artist_profile_id", *[
+        F.coalesce(c, F.array().cast(rows.schema[c].dataType)).alias(c) for c in ("artist_ids", "playlists", "preferences")])
+
+
+def album_lookup(requests: DataFrame, albums: DataFrame) -> DataFrame:
+    """The albums with exactly the title and artist of each request; NULL where there is none."""
+    known = albums.select("title", "artist_id", F.col("id").alias("album_id"))
+    return requests.join(known, ["title", "artist_id"], "left").select("import_id", "album_id")
 
 
 def object_inventory(objects: DataFrame, limit: int = 100) -> DataFrame:

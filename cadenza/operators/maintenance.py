@@ -336,6 +336,27 @@ def object_keys(uploads: DataFrame) -> DataFrame:
                           ctype.alias("content_type"), F.map_concat(base, custom).alias("metadata"))
 
 
+COVER_TYPES = ("image/jpeg", "image/png", "image/gif", "image/webp")
+COVER_BYTES = 10 * 1024 * 1024
+
+
+def cover_uploads(uploads: DataFrame) -> DataFrame:
+    """Check uploaded cover images, and derive where each accepted one is stored.
+
+    ``reason`` is the first rule that an upload breaks. A cover belongs to its
+    track, or without one to its album: ``tracks/<id>/<yyyy/MM/dd>/<first 8 hex of
+    MD5>_<filename>``. Refused uploads have no key.
+    """
+    track, album = (F.nullif(c, F.lit(0)) for c in ("track_id", "album_id"))
+    reason = (F.when(~F.coalesce(F.col("content_type").isin(*COVER_TYPES), F.lit(False)), "bad_type")
+              .when(F.octet_length("content") > COVER_BYTES, "too_large")
+              .when(F.coalesce(track, album).isNull(), "no_owner"))
+    file_hash = F.when(reason.isNull(), F.substring(F.md5("content"), 1, 8))
+    owner = F.coalesce(F.concat(F.lit("tracks/"), track), F.concat(F.lit("albums/"), album))
+    key = F.concat_ws("/", owner, F.date_format("uploaded_at", "yyyy/MM/dd"), F.concat(file_hash, F.lit("_"), "filename"))
+    return uploads.select("upload_id", reason.alias("reason"), F.when(reason.isNull(), key).alias("key"), file_hash.alias("file_hash"))
+
+
 def album_import(albums_in: DataFrame, files: DataFrame, delimiter: str = "\n") -> DataFrame:
     """Import albums with their files.
 

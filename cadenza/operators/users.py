@@ -501,3 +501,53 @@ SELECT CAST(s.m AS DATE) AS cohort_month, CAST(s.k AS INTEGER) AS month_number,
   CAST(coalesce(a.n, 0) AS BIGINT) AS active_users, coalesce(a.n, 0) / s.n AS retention
 FROM s LEFT JOIN a ON a.m = s.m AND a.k = s.k
 """
+
+
+def _names_in_order(rows: DataFrame, order: Column, genres: DataFrame, name: str, limit: int | None = None) -> DataFrame:
+    """Per user the names of the genres in ``rows``, by ``order`` and then id; a user has at most one row a genre."""
+    known = rows.join(genres.select(F.col("id").alias("genre_id"), "name"), "genre_id")
+    listed = F.array_sort(F.collect_list(F.struct(order.alias("place"), "genre_id", "name")))
+    names = F.transform(listed if limit is None else F.slice(listed, 1, limit), lambda g: g["name"])
+    return known.groupBy("user_id").agg(names.alias(name))
+
+
+def user_profiles(users: DataFrame, artists: DataFrame, playlists: DataFrame, preferences: DataFrame, track_events: DataFrame,
+                  tracks: DataFrame, genres: DataFrame, as_of=AS_OF, top: int = 5) -> DataFrame:
+    """Every user with artist profile, time listened, most played and best rated genres, and number of playlists.
+
+    Plays are added up per user and track before they meet the catalog.
+    """
+    plays = (track_events.where(is_play() & known_user() & (F.col("timestamp") <= ts_lit(as_utc(as_of))))
+             .select("user_id", "track_id", zero("duration_played_ms"))
+             .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays"), F.sum("duration_played_ms").alias("ms")))
+    of_genre = (plays.join(tracks.select(F.col("id").alias("track_id"), "genre_id"), "track_id")
+                .groupBy("user_id", "genre_id").agg(F.sum("plays").alias("plays")))
+    scores = preferences.where("preference_score is not null").groupBy("user_id", "genre_id").agg(F.max("preference_score").alias("score"))
+    parts = [artists.where("user_id is not null").groupBy("user_id").agg(F.min("id").alias("artist_profile_id")),
+             plays.groupBy("user_id").agg(F.sum("ms").alias("total_listening_ms")),
+             _names_in_order(of_genre, -F.col("plays"), genres, "favorite_genres", top),
+             _names_in_order(scores, -F.col("score"), genres, "rated_genres"),
+             playlists.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_playlists"))]
+    rows = users.select(F.col("id").alias("user_id"))
+    for part in parts:
+        rows = rows.join(part, "user_id", "left")
+    none, empty = F.lit(0).cast("long"), F.array().cast("array<string>")
+    return rows.select("user_id", "artist_profile_id", F.coalesce("total_listening_ms", none).alias("total_listening_ms"),
+                       F.coalesce("favorite_genres", empty).alias("favorite_genres"), F.coalesce("rated_genres", empty).alias("rated_genres"),
+                       F.coalesce("total_playlists", none).alias("total_playlists"))
+
+
+USER_PROFILES_SQL = """
+WITH p AS (SELECT user_id, track_id, coalesce(duration_played_ms, 0) AS ms FROM track_events
+           WHERE action = 'play' AND timestamp <= TIMESTAMPTZ '2026-03-31 23:59:59+00'),
+pg AS (SELECT p.user_id, g.id, g.name, count(*) AS n FROM p JOIN tracks t ON t.id = p.track_id JOIN genres g ON g.id = t.genre_id GROUP BY ALL),
+fav AS (SELECT user_id, list(name ORDER BY n DESC, id)[1:5] AS names FROM pg GROUP BY user_id),
+rg AS (SELECT u.user_id, g.id, g.name, max(u.preference_score) AS s FROM user_preferences u JOIN genres g ON g.id = u.genre_id
+       WHERE u.preference_score IS NOT NULL GROUP BY ALL),
+rated AS (SELECT user_id, list(name ORDER BY s DESC, id) AS names FROM rg GROUP BY user_id)
+SELECT u.id AS user_id, (SELECT min(a.id) FROM artists a WHERE a.user_id = u.id) AS artist_profile_id,
+  CAST(coalesce((SELECT sum(ms) FROM p WHERE p.user_id = u.id), 0) AS BIGINT) AS total_listening_ms,
+  coalesce(fav.names, []) AS favorite_genres, coalesce(rated.names, []) AS rated_genres,
+  CAST((SELECT count(*) FROM playlists l WHERE l.user_id = u.id) AS BIGINT) AS total_playlists
+FROM users u LEFT JOIN fav ON fav.user_id = u.id LEFT JOIN rated ON rated.user_id = u.id
+"""

@@ -17,9 +17,11 @@ partitions back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.operators import etl, ingest, rollups
 from cadenza.operators.common import user0
 from cadenza.sources import event_log
+from cadenza.sources.outputs import land
 from cadenza.sources.tables import OBJECTS, TRACK_EVENTS
 
 STAGED_SCHEMA = T.StructType(TRACK_EVENTS.fields + [T.StructField("date", T.DateType()),
@@ -38,6 +41,15 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
+def touched(rows: DataFrame, column: str) -> Column:
+    """A filter on a partition column for the values that a batch holds.
+
+    They stand in the plan, so only their folders are read. There are at most as
+    many as the dates or hours that the batch spans.
+    """
+    return F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -73,6 +85,39 @@ def stream_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: b
     return _start(stream, batch, checkpoint, available_now, processing_time)
 
 
+def _search_log(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    return ingest.ingest_search_events(rows)
+
+
+def _api_log(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    return ingest.ingest_api_requests(rows), None
+
+
+def _user_log(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    return ingest.ingest_user_events(rows)
+
+
+#: Log: the table that it lands, what makes its rows, and the column that says what was done.
+LOGS = {"search": ("search_events", _search_log, "query"), "api": ("api_requests", _api_log, "endpoint"),
+        "user": ("user_events", _user_log, "action")}
+
+
+def stream_log_ingest(stream: DataFrame, log: str, out: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Land one of ``LOGS`` continuously: ``out/log`` by month, and what cannot be stored in ``out/rejected``."""
+    def batch(df: DataFrame, epoch: int) -> None:
+        stored, rejected = LOGS[log][1](df)
+        land(stored, out, f"e{epoch}", rejected)
+    return _start(stream, batch, checkpoint, available_now, processing_time)
+
+
+def landed_logs(spark: SparkSession, outs: dict[str, str]) -> DataFrame:
+    """The stored rows of several logs in common columns; ``outs`` has the output folder of each."""
+    return reduce(DataFrame.unionByName, [event_log.read_log(spark, os.path.join(out, "log")).select(
+        F.lit(log).alias("log"), "timestamp", "date", "month", F.col("user_id").alias("actor_id"), F.col(LOGS[log][2]).alias("label"),
+        "session_id") for log, out in outs.items()])
+
+
 def stream_daily_rollups(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Keep the daily track rollup current; late rows update their own date.
@@ -86,12 +131,8 @@ def stream_daily_rollups(stream: DataFrame, out: str, checkpoint: str, available
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("date", F.to_date("timestamp"))
         _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "date", "batch")
-        # The touched dates of a batch are bounded by the calendar span of its
-        # rows (a few hundred even for a multi-year backfill), so they are broadcast.
-        touched = rows.select("date").distinct()
-        spark = df.sparkSession
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
-        again = staged.join(F.broadcast(touched), "date", "left_semi").drop("batch", "date")
+        staged = df.sparkSession.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        again = staged.where(touched(rows, "date")).drop("batch", "date")
         _overwrite_partitions(rollups.daily_track_rollup(again, with_sketch=True), rollup_path, "date")
     return _start(stream, batch, checkpoint, available_now, processing_time)
 
@@ -117,11 +158,8 @@ def stream_activity(stream: DataFrame, out: str, checkpoint: str, available_now:
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("hour", F.date_trunc("hour", "timestamp"))
         _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "hour", "batch")
-        # Touched hours: bounded by the batch's time span in hours; broadcast.
-        touched = rows.select("hour").distinct()
-        spark = df.sparkSession
-        staged = spark.read.parquet(staged_path)
-        again = staged.join(F.broadcast(touched), "hour", "left_semi").drop("batch", "hour")
+        staged = df.sparkSession.read.parquet(staged_path)
+        again = staged.where(touched(rows, "hour")).drop("batch", "hour")
         result = hourly_activity(again).withColumn("hour", F.col("window_start"))
         _overwrite_partitions(result, windows_path, "hour")
     return _start(stream, batch, checkpoint, available_now, processing_time)
@@ -144,10 +182,7 @@ def stream_dedup(stream: DataFrame, out: str, checkpoint: str, available_now: bo
                 .dropDuplicates(keys).withColumn("date", F.to_date("timestamp")))
         tag = f"e{epoch}"
         if path_exists(spark, kept_path):
-            before = spark.read.parquet(kept_path).where(F.col("batch") != tag)
-            # The batch's dates are bounded by its calendar span; broadcasting them
-            # lets the read of earlier kept rows prune to those date partitions.
-            before = before.join(F.broadcast(rows.select("date").distinct()), "date", "left_semi")
+            before = spark.read.parquet(kept_path).where((F.col("batch") != tag) & touched(rows, "date"))
             cond = [rows[k].eqNullSafe(before[k]) for k in keys]
             rows = rows.join(before, cond, "left_anti")
         _overwrite_partitions(rows.withColumn("batch", F.lit(tag)), kept_path, "date", "batch")
@@ -162,9 +197,13 @@ def read_object_stream(spark: SparkSession, source: str, max_files: int | None =
 
 
 def stream_new_files(stream: DataFrame, registry: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, processing_time: str | None = None,
+                     as_of: dt.datetime | None = None) -> StreamingQuery:
     """Hourly upload discovery over listing rows as they arrive.
 
+    Registry entries are stamped with ``as_of``, or with the time at which their
+    batch runs.
+
     Batch ``e`` reads registry version ``e`` (version 0 is ``registry``),
     writes its staged uploads and rejects, and only then writes registry
     version ``e + 1`` to a new path. A replayed batch reads the same version
@@ -183,6 +222,6 @@ def stream_new_files(stream: DataFrame, registry: DataFrame, out: str, checkpoin
         _overwrite_partitions(staged.withColumn("batch", F.lit(tag)), os.path.join(out, "staged"), "batch")
         _overwrite_partitions(rejects.withColumn("batch", F.lit(tag)), os.path.join(out, "rejects"), "batch")
         staged_back = spark.read.parquet(os.path.join(out, "staged")).where(F.col("batch") == tag).drop("batch")
-        nxt = etl.registry_upsert(current, staged_back)
+        nxt = etl.registry_upsert(current, staged_back, as_of or dt.datetime.now(dt.timezone.utc))
         nxt.write.mode("overwrite").parquet(version(epoch + 1))
     return _start(stream, batch, checkpoint, available_now, processing_time)

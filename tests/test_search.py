@@ -1,5 +1,6 @@
 """Fuzzy matching against a brute-force check; ranking properties."""
 
+import math
 import os
 import re
 
@@ -88,3 +89,36 @@ def test_any_term_pruning_does_not_change_results(spark, data_root):
         out = S.multi_entity_search(t.search_events, docs, 10, tokens, per_term)
         return sorted(tuple(r) for r in out.collect())
     assert rows(2) == rows(1_000_000)
+
+
+def small_documents(spark):
+    """Three tracks made up for the test; ``blue`` stands once in two of their titles."""
+    rows = [(1, "Blue Moon", "Ella Red", "Night", "Jazz", 50, 1000), (2, "Blue", "Miles", "Night Songs", "Jazz", 40, 3000),
+            (3, "Green Sky", "Ella", "Day", "Pop", 60, 2000)]
+    return spark.createDataFrame([("track", *r[:5], "", *r[5:]) for r in rows], "entity string, entity_id long, name string, artist_name string, "
+                                 "album_title string, genre_name string, bio string, popularity int, duration_ms int")
+
+
+def test_score_of_a_small_catalog_by_hand(spark):
+    from cadenza.operators import search as S
+    queries = spark.createDataFrame([("blue",)], "query string")
+    found = {r.track_id: r for r in S.ranked_track_search(queries, small_documents(spark)).collect()}
+    # Two of three titles have the term, titles have 5/3 words on average, and a title counts three times.
+    idf = math.log(1 + (3 - 2 + 0.5) / (2 + 0.5))
+    for track, words in ((1, 2), (2, 1)):
+        norm = 2.2 / (1 + 1.2 * (1 - 0.75 + 0.75 * words / (5 / 3)))
+        assert found[track].score == round(3 * idf * norm, 4)
+    assert [found[t].rank for t in (2, 1)] == [1, 2] and found[1].total == 2 and len(found) == 2
+
+
+def test_filters_keep_scores_and_rule_out_tracks(spark):
+    from cadenza.operators import search as S
+    docs, queries = small_documents(spark), spark.createDataFrame([("blue",), ("sky",)], "query string")
+
+    def hits(**filters):
+        return {(r["query"], r.track_id): (r.score, r.total) for r in S.ranked_track_search(queries, docs, **filters).collect()}
+    everything = hits()
+    assert set(everything) == {("blue", 1), ("blue", 2), ("sky", 3)}
+    assert hits(artist="ELLA fitzgerald") == {("blue", 1): (everything["blue", 1][0], 1), ("sky", 3): everything["sky", 3]}
+    assert set(hits(album="songs")) == {("blue", 2)} and set(hits(genre="pop")) == {("sky", 3)}
+    assert set(hits(duration_from=1500, duration_to=2500)) == {("sky", 3)} and not hits(artist="ella", genre="pop", duration_from=2001)
