@@ -9,13 +9,12 @@ counts are summed per pair.
 Groups are wanted, not all pairs. So texts that share a shingle are first
 compared with one neighbour only. The last round compares texts that met and are
 not connected by then, unless too few of their shingles occur in other groups
-for any link. No link between two groups is lost, and the pairs inside a group
-of copies are never listed.
+for any link, or sketches of their sets differ too much. No link between two
+groups is lost, and the pairs inside a group of copies are never listed.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,13 @@ FRAGMENTS = 4
 #: Ranks from here on are not told apart when the ends of two prefixes are compared.
 TOP_RANK = (1 << 20) - 1
 #: Shingles that are counted at once.
-RUN = 5_000_000
+RUN = 1_000_000
+#: Bytes of text whose shingles are worked out at once.
+TOGETHER = 1 << 20
+#: Bits of a sketch.
+BITS = 1024
+#: Pairs that are handed on at once.
+PAIRS = 100_000
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,6 +62,18 @@ def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts[new], grams[new], np.bincount(texts[new], minlength=batch.num_rows)
 
 
+def _sketches(owner: np.ndarray, grams: np.ndarray, texts: int) -> list[bytes]:
+    """For each text, which of ``BITS`` classes hold an odd number of its shingles."""
+    place = (grams >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
+    found = []
+    for first in range(0, texts, 1000):
+        last = min(first + 1000, texts)
+        own = slice(*np.searchsorted(owner, [first, last]))
+        odd = np.bincount((owner[own] - first) * BITS + place[own], minlength=(last - first) * BITS) & 1
+        found += [bits.tobytes() for bits in np.packbits(odd.astype(bool).reshape(-1, BITS), axis=1)]
+    return found
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts have, counted in runs of millions so that rarer ones are found too."""
     waiting: list[np.ndarray] = []
@@ -67,7 +84,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts > 1
         return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["gram", "count"])
 
-    for batch in cut(batches, "text"):
+    for batch in cut(batches, "text", TOGETHER):
         waiting.append(_sets(batch)[1])
         if sum(map(len, waiting)) >= RUN:
             yield counted()
@@ -94,27 +111,44 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs with different roots that share a shingle and can still be similar; rows come sorted by shingle and length.
 
-    For the shingle at hand, texts are remembered by root, and those too short
-    for all later ones are forgotten. A text of a pair shares at most ``most``
-    shingles with any other group if its prefix ends before that of its partner.
+    All rows are compared with the row before them at the same time, then with the
+    one before that, and so on while the shingle is the same and the text long
+    enough. A text of a pair shares at most ``most`` shingles with any other group
+    if its prefix ends before that of its partner, and two sets differ at least as
+    much as their sketches.
     """
-    gram, known = None, {}
+    names = ("gram", "n", "node", "root", "last", "most")
+    rows, sketches = np.zeros((len(names), 0), np.int64), np.zeros((0, BITS // 64), np.uint64)
     for batch in batches:
-        pairs = []
-        for g, n, node, root, last, most in zip(
-                *(batch.column(c).to_pylist() for c in ("gram", "n", "node", "root", "last", "most")), strict=True):
-            if g != gram:
-                gram, known = g, {}
-            enough = (100 + PERCENT) * most - PERCENT * n
-            for other, rows in known.items():
-                if other != root:
-                    while rows and 100 * rows[0][0] < PERCENT * n:
-                        rows.popleft()
-                    pairs += [(node, b, n, n_b) for n_b, b, last_b, enough_b in rows
-                              if (last <= last_b and enough >= PERCENT * n_b) or (last >= last_b and enough_b >= PERCENT * n)]
-            known.setdefault(root, deque()).append((n, node, last, enough))
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs, strict=True) if pairs else [[]] * 4)],
-                                         ["a", "b", "n", "n_b"])
+        if not batch.num_rows:
+            continue
+        # Earlier rows of the shingle at hand that are long enough for the rows to come.
+        first = batch.slice(0, 1)
+        kept = (rows[0] == first["gram"][0].as_py()) & (100 * rows[1] >= PERCENT * first["n"][0].as_py())
+        start = int(kept.sum())
+        rows = np.hstack([rows[:, kept], np.stack([batch.column(c).to_numpy() for c in names])])
+        fresh = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        sketches = np.concatenate([sketches[kept], fresh])
+        gram, n, node, root, last, most = rows
+        right, back, found, waiting = np.arange(start, len(gram)), 0, [], 0
+        while len(right):
+            back += 1
+            right = right[right >= back]
+            left = right - back
+            near = (gram[left] == gram[right]) & (100 * n[left] >= PERCENT * n[right])
+            right, left = right[near], left[near]
+            needed = -(-PERCENT * (n[left] + n[right]) // (100 + PERCENT))
+            can = (root[left] != root[right]) & (((last[left] <= last[right]) & (most[left] >= needed))
+                                                 | ((last[left] >= last[right]) & (most[right] >= needed)))
+            a, b, needed = right[can], left[can], needed[can]
+            apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+            can = apart <= n[a] + n[b] - 2 * needed
+            found.append((a[can], b[can]))
+            waiting += int(can.sum())
+            if waiting and (waiting >= PAIRS or not len(right)):
+                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+                found, waiting = [], 0
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[a], node[b], n[a], n[b])], ["a", "b", "n", "n_b"])
 
 
 def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
@@ -132,7 +166,7 @@ def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
     met = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("met", F.lit(True)))
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches, "text"):
+        for batch in cut(batches, "text", TOGETHER):
             owner, grams, _ = _sets(batch)
             # Shingles are sorted by text and hash, so each fragment of a text is one run.
             part = (grams >> np.uint64(62)).astype(np.int64)
@@ -177,7 +211,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = frequent.value
-        for batch in cut(batches, "text"):
+        for batch in cut(batches, "text", TOGETHER):
             owner, grams, size = _sets(batch)
             rank = np.zeros(len(grams), np.int64)
             if len(names):
@@ -195,10 +229,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                 last = (top << 43) + np.where(top < TOP_RANK, (grams[final] >> np.uint64(21)).astype(np.int64), 0)
             prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(grams[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("node"), pa.array(size.astype(np.int64)), pa.array(last), prefix],
-                ["doc_id", "node", "n_shingles", "last", "prefix"])
+                [batch.column("doc_id"), batch.column("node"), pa.array(size.astype(np.int64)), pa.array(last),
+                 pa.array(_sketches(owner, grams, batch.num_rows), pa.binary()), prefix],
+                ["doc_id", "node", "n_shingles", "last", "sketch", "prefix"])
 
-    sets = stored(texts.mapInArrow(prefixes, "doc_id long, node long, n_shingles long, last long, prefix array<long>"))
+    sets = stored(texts.mapInArrow(prefixes, "doc_id long, node long, n_shingles long, last long, sketch binary, prefix array<long>"))
     met = stored(sets.select(F.explode("prefix").alias("gram"), F.col("n_shingles").alias("n"), "node").repartition("gram")
                  .sortWithinPartitions("gram", "n", "node")
                  .mapInArrow(_neighbours, "gram long, n long, node long, before_n long, before long"))
@@ -218,7 +253,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # A text can share with other groups these prefix shingles and all that come after its prefix.
     bounds = stored(between.groupBy("node", "n").agg(F.count(F.lit(1)).alias("met"))
                     .select("node", F.expr(f"met + ceil({PERCENT} * n / 100) - 1").alias("most"))
-                    .join(sets.select("node", "last").distinct(), "node"))
+                    .join(sets.select("node", "last", "sketch").dropDuplicates(["node"]), "node"))
     apart = (with_small(between, bounds, ["node"]).repartition("gram").sortWithinPartitions("gram", "n", "node")
              .mapInArrow(_unconnected, "a long, b long, n long, n_b long"))
     roots = stored(components(links.unionByName(_links(apart, texts))))
