@@ -122,3 +122,18 @@ def test_filters_keep_scores_and_rule_out_tracks(spark):
     assert hits(artist="ELLA fitzgerald") == {("blue", 1): (everything["blue", 1][0], 1), ("sky", 3): everything["sky", 3]}
     assert set(hits(album="songs")) == {("blue", 2)} and set(hits(genre="pop")) == {("sky", 3)}
     assert set(hits(duration_from=1500, duration_to=2500)) == {("sky", 3)} and not hits(artist="ella", genre="pop", duration_from=2001)
+
+
+def test_type_ahead_of_long_short_and_pattern_queries(spark):
+    """Names and queries made up for the test."""
+    from cadenza.operators import search as S
+    titles = ["Blue", "BLUE MOON OVER THE RIVER", "Blue moon over the lake", "", "Ärger", "100% pure", "b", "Blue"]
+    tracks = spark.createDataFrame([(i, t, i % 2 + 1) for i, t in enumerate(titles)], "id long, title string, artist_id long")
+    artists = spark.createDataFrame([(1, "Blue Notes"), (2, "Sky")], "id long, name string")
+    queries = ["b", "blue", "Blue Moon Over the", "BLUE MOON OVER THE R", "är", "100%", "_lue m", "blue%lake", "", "zz", "sky"]
+    events = spark.createDataFrame([(q,) for q in queries + queries], "query string")
+    found = {}
+    for row in sorted(S.prefix_suggest(events, tracks, artists, 3).collect(), key=lambda r: r["rank"]):
+        found.setdefault(row["query"], []).append(row.track_id)
+    assert found == {"b": [0, 1, 2], "blue": [0, 1, 2], "Blue Moon Over the": [1, 2], "BLUE MOON OVER THE R": [1], "är": [4],
+                     "100%": [5], "_lue m": [1, 2], "blue%lake": [2], "sky": [1, 3, 5]}
