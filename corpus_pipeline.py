@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import byte_pairs, decontaminate, language, near_duplicates, substring_dedup
@@ -16,35 +16,41 @@ from cadenza.llm.batches import stored
 from cadenza.llm.jobs import tokenizer_file
 
 
-def _of_rows(docs: DataFrame, found: DataFrame, kept: str) -> DataFrame:
-    """The documents whose id has a row in ``found`` for which ``kept`` holds.
+def _key() -> Column:
+    """The id of a row; without one, a number made from the text that lies above all ids."""
+    return F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
 
-    Rows without an id cannot be judged by it and stay.
+
+def _of_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], which: str, how: str = "left_semi") -> DataFrame:
+    """The documents that ``judge`` returns with ``which`` true, or with ``left_anti`` all others.
+
+    Rows without an id are judged like all others.
     """
-    ids = found.where(kept).select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(ids, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    found = judge(docs.withColumn("doc_id", _key())).where(which).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", _key()).join(found, "_key", how).select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language is not recognized."""
-    return _of_rows(docs, language.identify(docs), "not rejected")
+    return _of_rows(docs, language.identify, "not rejected")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _of_rows(docs, near_duplicates.near_duplicate_groups(docs), "component_id = doc_id").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near duplicates, with an id if one has it."""
+    return _of_rows(docs, near_duplicates.near_duplicate_groups, "component_id = doc_id").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut word sequences that stand earlier in the corpus; texts with nothing left go."""
-    cleaned = substring_dedup.remove_repeats(docs)
-    return cleaned.where("n_removed = 0 or n_removed < n_words").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = substring_dedup.remove_repeats(docs.withColumns({"doc_id": _key(), "_id": F.col("doc_id")}))
+    return (cleaned.where("n_removed = 0 or n_removed < n_words")
+            .withColumns({"doc_id": F.col("_id"), "n_chars": F.length("text").cast("long")}).select(*docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _of_rows(docs, lambda rows: decontaminate.find_leaks(rows, items), "true", "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
