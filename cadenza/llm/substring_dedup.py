@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import cut, stored, with_small
@@ -113,7 +113,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _digest(words: list[bytes], start: int, stop: int) -> bytes:
-    return sha256(b" ".join(words[start:stop])).digest()
+    return sha256(b" ".join(words[start:stop])).digest()[:16]
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,23 +143,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id is not null").select("doc_id", F.hash("text").alias("tag"), "text")
     spans = (rows.mapInArrow(paths, PATHS).repartition("anchor")
              .sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_later, SPANS))
-    # Spans that go on at the same earlier place become one: a running maximum of the ends would need a
-    # window per document, so the few spans of a document are folded in order instead.
-    span = "struct<from_id:bigint,from_tag:int,shift:int,start:int,stop:int>"
-    end = lambda done: F.get(done, F.size(done) - 1)
-    fold = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("from_id", "from_tag", (F.col("from_start") - F.col("start")).alias("shift"), "start", "stop"))),
-        F.array().cast(f"array<{span}>"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (end(done)["from_id"] == x["from_id"]) & (end(done)["from_tag"] == x["from_tag"])
-            & (end(done)["shift"] == x["shift"]) & (end(done)["stop"] >= x["start"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                x["from_id"].alias("from_id"), x["from_tag"].alias("from_tag"), x["shift"].alias("shift"),
-                end(done)["start"].alias("start"), F.greatest(end(done)["stop"], x["stop"]).alias("stop")))))
-        .otherwise(F.concat(done, F.array(x))))
-    spans = stored(spans.groupBy("doc_id", "tag").agg(fold.alias("spans")).select("doc_id", "tag", F.explode("spans").alias("s")).select(
-        "doc_id", "tag", "s.start", "s.stop", "s.from_id", "s.from_tag", (F.col("s.start") + F.col("s.shift")).alias("from_start"),
-        (F.col("s.stop") - F.col("s.start")).alias("size")))
+    # Spans that go on at the same earlier place become one.
+    passage = ["doc_id", "tag", "from_id", "from_tag", "shift"]
+    before = Window.partitionBy(*passage).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    upto = before.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = stored(
+        spans.withColumn("shift", F.col("from_start") - F.col("start"))
+        .withColumn("apart", F.coalesce(F.max("stop").over(before) < F.col("start"), F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("apart").over(upto))
+        .groupBy(*passage, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .selectExpr("doc_id", "tag", "start", "stop", "from_id", "from_tag", "start + shift as from_start", "stop - start as size"))
     wanted = stored(spans.select(*PASSAGE).distinct().groupBy(F.col("from_id").alias("doc_id"), F.col("from_tag").alias("tag"))
                     .agg(F.collect_list(F.struct("from_start", "size")).alias("wanted")))
     passages = stored(with_small(rows, wanted, ["doc_id", "tag"]).where("wanted is not null").select("doc_id", "tag", "text", "wanted")
