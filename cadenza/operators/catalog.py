@@ -11,19 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.frames import attach
+from cadenza.functions.frames import attach, stored_rows
 from cadenza.functions.ranking import top_k, top_k_per_group
 
 
-def catalog_page(table: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
-    """Positions ``skip + 1 .. skip + limit`` of a table in id order.
+def _page_start(ids: DataFrame, skip: int, ranges: int, most: int) -> tuple[int | None, int]:
+    """An id that starts shortly before a position, and how many rows come before it.
 
-    Planned as a distributed take-ordered with offset; only the page is
-    numbered.
+    Rows are counted per range of ids, then within the range that holds the
+    position, until at most ``most`` rows or one id are left in it. Only the
+    counts of ``ranges`` ranges reach the driver.
+    """
+    low, high, before = ids.agg(F.min("id"), F.max("id"), F.count_if(F.col("id").isNull())).first()
+    if low is None or skip < before:
+        return None, 0
+    while low < high:
+        width = (high - low) // ranges + 1
+        counts = (ids.where(F.col("id").between(low, high))
+                  .groupBy((F.col("id") - F.pmod("id", F.lit(width))).alias("start")).count().orderBy("start").collect())
+        for start, count in counts:
+            if before + count > skip:
+                break
+            before += count
+        else:
+            before -= count  # past the end: the last range
+        low, high = max(low, start), min(high, start + width - 1)
+        if count <= most:
+            break
+    return low, before
+
+
+def catalog_page(table: DataFrame, skip: int = 0, limit: int = 100, ranges: int = 1000, most: int = 10_000) -> DataFrame:
+    """Positions ``skip + 1 .. skip + limit`` of a table in id order, rows without an id first.
+
+    A later page is first located by counting rows per range of ids (see
+    ``_page_start``), so that the rows before it are neither sorted nor
+    gathered.
     """
     if skip < 0 or limit < 0:
         raise ValueError("skip and limit must not be negative")
-    page = table.select("id").orderBy("id").offset(skip).limit(limit)
+    ids, offset = table.select("id"), skip
+    if skip:
+        low, before = _page_start(ids, skip, ranges, most)
+        if low is not None:
+            ids, offset = ids.where(F.col("id") >= low), skip - before
+    page = ids.orderBy("id").offset(offset).limit(limit)
     return page.select((F.row_number().over(Window.orderBy("id")) + F.lit(skip)).cast("long")
                        .alias("position"), "id")
 
@@ -104,9 +136,9 @@ FROM albums al WHERE al.artist_id IN (SELECT id FROM artists)
 def catalog_top_tracks(tracks: DataFrame, artists: DataFrame, albums: DataFrame, genres: DataFrame,
                        limit: int = 50) -> DataFrame:
     """Tracks with the highest stored popularity (NULL first), details joined after the cut."""
-    ranked = top_k(tracks.select(F.col("id").alias("track_id"), "title", "popularity", "artist_id",
-                                 "album_id", "genre_id"),
-                   [F.desc_nulls_first("popularity"), F.asc("track_id")], limit)
+    ranked = stored_rows(top_k(
+        tracks.select(F.col("id").alias("track_id"), "title", "popularity", "artist_id", "album_id", "genre_id"),
+        [F.desc_nulls_first("popularity"), F.asc("track_id")], limit))
     named = attach(ranked, artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name")),
                    "artist_id")
     named = attach(named, albums.select(F.col("id").alias("album_id"), F.col("title").alias("album_title")),

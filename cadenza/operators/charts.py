@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.frames import attach
+from cadenza.functions.frames import attach, stored_rows
 from cadenza.functions.numeric import half_up, safe_div
 from cadenza.functions.ranking import check_limit, top_k, top_k_per_group
 from cadenza.functions.time import (AS_OF, as_utc, calendar, period_days, rolling,
@@ -35,8 +35,8 @@ def popular_tracks(track_events: DataFrame, tracks: DataFrame, as_of=AS_OF,
         F.count(F.lit(1)).alias("play_count"),
         F.countDistinct("user_id").alias("unique_listeners"),
         F.coalesce(F.sum("duration_played_ms"), F.lit(0)).cast("long").alias("total_duration_ms"))
-    ranked = top_k(agg, [F.desc("play_count"), F.desc("unique_listeners"),
-                         F.asc("track_id"), F.asc("artist_id")], limit)
+    ranked = stored_rows(top_k(agg, [F.desc("play_count"), F.desc("unique_listeners"),
+                                     F.asc("track_id"), F.asc("artist_id")], limit))
     titles = tracks.select(F.col("id").alias("track_id"), "title")
     return attach(ranked, titles, "track_id").select(
         "rank", "track_id", "artist_id",
@@ -80,7 +80,7 @@ def popular_artists(track_events: DataFrame, artists: DataFrame, as_of=AS_OF,
         F.count(F.lit(1)).alias("total_plays"),
         F.countDistinct("user_id").alias("unique_listeners"),
         F.countDistinct("track_id").alias("unique_tracks"))
-    ranked = top_k(agg, [F.desc("total_plays"), F.desc("unique_listeners"), F.asc("artist_id")], limit)
+    ranked = stored_rows(top_k(agg, [F.desc("total_plays"), F.desc("unique_listeners"), F.asc("artist_id")], limit))
     names = artists.select(F.col("id").alias("artist_id"), "name")
     return attach(ranked, names, "artist_id").select(
         "rank", "artist_id", "name", "total_plays", "unique_listeners", "unique_tracks").orderBy("rank")

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cadenza.jobs import catalog as jcat
+from cadenza.operators.catalog import catalog_page
 from tests.oracle import assert_same, duck
 
 
@@ -16,6 +17,17 @@ def test_catalog_page_positions(spark, data_root, skip, limit):
     assert_same(jcat.catalog_page(spark, base, "artists", skip, limit), duck(base), sql)
 
 
+@pytest.mark.parametrize("ranges,most", [(2, 1), (3, 4), (1000, 10_000)])
+def test_every_page_of_uneven_ids(spark, ranges, most):
+    ids = [None, None, -70, -3, -3, 0, 1, 1, 1, 1, 1, 2, 5, 90_000_000_000, 90_000_000_001]
+    table = spark.createDataFrame([(i,) for i in reversed(ids)], "id long").repartition(3).cache()
+    for skip in (0, 1, 2, 4, 8, 12, 14, 15, 40):
+        page = catalog_page(table, skip, 3, ranges, most).collect()
+        assert [tuple(r) for r in page] == [(skip + n, i) for n, i in enumerate(ids[skip:skip + 3], 1)]
+    table.unpersist()
+    assert catalog_page(table.where("false"), 5, 3).count() == 0
+
+
 def test_tracks_by_parent_second_page(spark, data_root):
     base = os.path.join(data_root, "odd")
     sql = """
