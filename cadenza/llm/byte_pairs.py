@@ -26,6 +26,8 @@ END, WHITE, LETTER, DIGIT, SIGN = range(5)
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Words of more bytes are merged one by one.
 LONG = 256
+#: Bytes of text that are split into words at once.
+TOGETHER = 1 << 20
 
 
 def character_kinds() -> np.ndarray:
@@ -188,7 +190,7 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
         ranks, kinds = known.value
         if not made:
             made.append(Encoder(ranks))
-        for batch in cut(batches, "text"):
+        for batch in cut(batches, "text", TOGETHER):
             texts = list(split_words([x or "" for x in batch.column("text").to_pylist()], kinds))
             made[0].learn(set().union(*texts))
             ids = [b"".join(map(made[0].__getitem__, words)) for words in texts]
