@@ -137,3 +137,53 @@ def test_type_ahead_of_long_short_and_pattern_queries(spark):
         found.setdefault(row["query"], []).append(row.track_id)
     assert found == {"b": [0, 1, 2], "blue": [0, 1, 2], "Blue Moon Over the": [1, 2], "BLUE MOON OVER THE R": [1], "är": [4],
                      "100%": [5], "_lue m": [1, 2], "blue%lake": [2], "sky": [1, 3, 5]}
+
+
+def test_items_found_twice_take_one_place(spark):
+    from cadenza.functions.ranking import first_per_group
+    rows = spark.createDataFrame([("q", "title", 1), ("q", "artist", 1), ("q", "title", 2), ("q", "title", 3), ("r", "title", 9)],
+                                 "query string, field string, id long")
+    kept = first_per_group(rows, ["query"], [F.asc("id")], 2).collect()
+    assert sorted((r["query"], r["id"]) for r in kept) == [("q", 1), ("q", 1), ("q", 2), ("r", 9)]
+
+
+def plan_rows(found):
+    """The largest number of rows that a step of the plan made."""
+    found.collect()
+
+    def most(node):
+        metrics, children = node.metrics(), node.children()
+        rows = metrics.get("numOutputRows").get().value() if metrics.contains("numOutputRows") else 0
+        inner = [node.executedPlan()] if "AdaptiveSparkPlan" in node.nodeName() else [node.plan()] if "QueryStage" in node.nodeName() else []
+        return max([rows, *(most(c) for c in inner), *(most(children.apply(i)) for i in range(children.size()))])
+    return most(found._jdf.queryExecution().executedPlan())
+
+
+def test_shared_names_do_not_multiply_queries_by_tracks(spark):
+    """2,000 tracks of one artist and 200 beginnings of the name, all made up for the test."""
+    from cadenza.operators import search as S
+    name = "".join(chr(97 + i * 7 % 26) for i in range(200))
+    tracks = spark.range(1, 2001).selectExpr("id", "'song' title", "1L artist_id", "1L album_id", "1L genre_id", "int(id % 100) popularity")
+    artists = spark.createDataFrame([(1, name)], "id long, name string")
+    albums = spark.createDataFrame([(1, "album")], "id long, title string")
+    events = spark.createDataFrame([(name[:i],) for i in range(1, 201)], "query string")
+    for search, first in ((S.basic_track_search, [1, 2, 3]), (S.phrase_suggest, [99, 199, 299])):
+        found = search(events, tracks, artists, albums, limit=3)
+        assert plan_rows(found) < 50_000
+        rows = [r for r in found.collect() if r["query"] == name]
+        assert [r.track_id for r in sorted(rows, key=lambda r: r["rank"])] == first
+
+
+def test_phrases_longer_than_the_dictionary(spark):
+    """Titles and queries made up for the test."""
+    from cadenza.operators import search as S
+    titles = ["one two three four five", "One two three fourteen", "zero one two", "abcdefghijklmnopqrstuvwxyz end"]
+    tracks = spark.createDataFrame([(i, t, 1, 1, i) for i, t in enumerate(titles)], "id long, title string, artist_id long, album_id long, popularity int")
+    artists, albums = (spark.createDataFrame([(1, "x")], f"id long, {c} string") for c in ("name", "title"))
+    queries = ["one two three four", "ONE two three f", "one t", "two", "abcdefghijklmnopqrst", "abcdefghijklmnopqrsu", "two three four five six", "three fo"]
+    found = {}
+    for r in sorted(S.phrase_suggest(spark.createDataFrame([(q,) for q in queries], "query string"), tracks, artists, albums).collect(),
+                    key=lambda r: r["rank"]):
+        found.setdefault(r["query"], []).append(r.track_id)
+    assert found == {"one two three four": [1, 0], "ONE two three f": [1, 0], "one t": [2, 1, 0], "two": [2, 1, 0],
+                     "abcdefghijklmnopqrst": [3], "three fo": [1, 0]}
