@@ -11,7 +11,7 @@ and restarts.
 Aggregates that must count late rows exactly (daily rollups with distinct
 users, hourly activity windows) are not kept as streaming state, which a
 watermark would have to expire. Each batch instead stages its raw rows and
-recomputes only the dates or hours it touched, reading just those
+recomputes only the dates it touched, reading just those
 partitions back.
 """
 
@@ -41,6 +41,11 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """The rows dealt out by time, so that each task writes to few of the dates that a batch spans."""
+    return rows.repartitionByRange("timestamp")
+
+
 def touched(rows: DataFrame, column: str) -> Column:
     """A filter on a partition column for the values that a batch holds.
 
@@ -130,10 +135,11 @@ def stream_daily_rollups(stream: DataFrame, out: str, checkpoint: str, available
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("date", F.to_date("timestamp"))
-        _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "date", "batch")
+        _overwrite_partitions(in_time_order(rows).withColumn("batch", F.lit(f"e{epoch}")), staged_path, "date", "batch")
         staged = df.sparkSession.read.schema(STAGED_SCHEMA).parquet(staged_path)
         again = staged.where(touched(rows, "date")).drop("batch", "date")
-        _overwrite_partitions(rollups.daily_track_rollup(again, with_sketch=True), rollup_path, "date")
+        rollup = rollups.daily_track_rollup(again, with_sketch=True)
+        _overwrite_partitions(rollup.repartitionByRange("date", "track_id"), rollup_path, "date")
     return _start(stream, batch, checkpoint, available_now, processing_time)
 
 
@@ -151,17 +157,22 @@ def hourly_activity(rows: DataFrame) -> DataFrame:
 
 def stream_activity(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
-    """Hourly activity windows kept exact under late data (``out/windows`` by hour)."""
+    """Hourly activity windows kept exact under late data.
+
+    Raw rows are staged by date (``out/staged``); the windows of the dates that a
+    batch holds are counted again. The windows of a day lie together in
+    ``out/windows``, under ``hour``, the hour at which the day starts.
+    """
     staged_path = os.path.join(out, "staged")
     windows_path = os.path.join(out, "windows")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = df.withColumn("hour", F.date_trunc("hour", "timestamp"))
-        _overwrite_partitions(rows.withColumn("batch", F.lit(f"e{epoch}")), staged_path, "hour", "batch")
-        staged = df.sparkSession.read.parquet(staged_path)
-        again = staged.where(touched(rows, "hour")).drop("batch", "hour")
-        result = hourly_activity(again).withColumn("hour", F.col("window_start"))
-        _overwrite_partitions(result, windows_path, "hour")
+        rows = df.withColumn("date", F.to_date("timestamp"))
+        _overwrite_partitions(in_time_order(rows).withColumn("batch", F.lit(f"e{epoch}")), staged_path, "date", "batch")
+        staged = df.sparkSession.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        again = staged.where(touched(rows, "date")).drop("batch", "date")
+        result = hourly_activity(again).withColumn("hour", F.date_trunc("day", "window_start"))
+        _overwrite_partitions(result.repartitionByRange("window_start"), windows_path, "hour")
     return _start(stream, batch, checkpoint, available_now, processing_time)
 
 
@@ -185,7 +196,7 @@ def stream_dedup(stream: DataFrame, out: str, checkpoint: str, available_now: bo
             before = spark.read.parquet(kept_path).where((F.col("batch") != tag) & touched(rows, "date"))
             cond = [rows[k].eqNullSafe(before[k]) for k in keys]
             rows = rows.join(before, cond, "left_anti")
-        _overwrite_partitions(rows.withColumn("batch", F.lit(tag)), kept_path, "date", "batch")
+        _overwrite_partitions(in_time_order(rows).withColumn("batch", F.lit(tag)), kept_path, "date", "batch")
     return _start(stream, batch, checkpoint, available_now, processing_time)
 
 

@@ -74,3 +74,16 @@ def test_activity_stream_counts_late_rows(spark, data_root, tmp_path):
     streams.stream_activity(streams.read_track_stream(spark, landing, 1), out, ckpt).awaitTermination()
     got = spark.read.parquet(os.path.join(out, "windows")).drop("hour")
     _same(got, streams.hourly_activity(events))
+
+
+def test_streams_write_few_files_for_many_dates(spark, data_root, tmp_path):
+    """Each task holds few dates, so files do not grow with dates times tasks."""
+    events = read_table(spark, os.path.join(data_root, "sf0.01"), "track_events")
+    landing = str(tmp_path / "landing")
+    events.repartition(8).write.parquet(landing)
+    dates = events.select(F.to_date("timestamp")).distinct().count()
+    out = str(tmp_path / "a")
+    streams.stream_activity(streams.read_track_stream(spark, landing), out, str(tmp_path / "ac")).awaitTermination()
+    for table in ("staged", "windows"):
+        files = [f for _, _, names in os.walk(os.path.join(out, table)) for f in names if f.endswith(".parquet")]
+        assert len(files) <= dates + 8
