@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.frames import stored_rows
 from cadenza.functions.time import AS_OF, as_utc
 from cadenza.operators import etl, retention, rollups
 from cadenza.sources import event_log
@@ -121,15 +122,17 @@ def rollup_refresh(spark: SparkSession, logs: dict[str, str], new_rows: dict[str
         rows = new_rows[log].withColumn("month", (F.year("timestamp") * 100 + F.month("timestamp")).cast("int"))
         event_log.write_log(rows, logs[log], batch_id)
         # Touched dates and months are bounded by the batch's calendar span; broadcast.
-        touched = rows.select(F.to_date("timestamp").alias("date"), "month").distinct()
+        touched = stored_rows(rows.select(F.to_date("timestamp").alias("date"), "month").distinct())
+        dates = F.broadcast(touched.select("date"))
         stored = spark.read.parquet(logs[log]).join(F.broadcast(touched.select("month").distinct()), "month",
                                                      "left_semi")
         again = (stored.withColumn("date", F.to_date("timestamp"))
-                 .join(F.broadcast(touched.select("date")), "date", "left_semi").drop("date", "month", "batch"))
-        result = build(again)
-        result.write.mode("overwrite").partitionBy("date").parquet(os.path.join(out, rollup))
-        s = result.agg(F.lit(rollup).alias("rollup"), F.countDistinct("date").alias("dates"),
-                       F.count(F.lit(1)).alias("rows"))
+                 .join(dates, "date", "left_semi").drop("date", "month", "batch"))
+        result, path = build(again), os.path.join(out, rollup)
+        # One date goes to one task, or to several if it is large, and not to all of them.
+        result.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(path)
+        s = (spark.read.schema(result.schema).parquet(path).join(dates, "date", "left_semi")
+             .agg(F.lit(rollup).alias("rollup"), F.countDistinct("date").alias("dates"), F.count(F.lit(1)).alias("rows")))
         summary = s if summary is None else summary.unionByName(s)
     return summary
 

@@ -42,3 +42,15 @@ def test_catalog_snapshot_counts(spark, data_root, tmp_path):
               runs.catalog_snapshot({"tracks": t.tracks, "users": t.users}, str(tmp_path / "snap"),
                                     dt.date(2026, 3, 31)).collect()}
     assert counts == {"tracks": t.tracks.count(), "users": t.users.count()}
+
+
+def test_rollup_refresh_writes_few_files_for_many_dates(spark, data_root, tmp_path):
+    t, root = Tables(spark, os.path.join(data_root, "sf0.01")), str(tmp_path)
+    names = ("api_requests", "track_events", "search_events")
+    rows = {n: getattr(t, n).repartition(8) for n in names}
+    done = runs.rollup_refresh(spark, {n: f"{root}/logs/{n}" for n in names}, rows, f"{root}/rollups", "b0").collect()
+    want = {rollup: build(rows[log]) for rollup, (log, build) in runs.ROLLUPS.items()}
+    for r in done:
+        assert (r["dates"], r["rows"]) == (want[r["rollup"]].select("date").distinct().count(), want[r["rollup"]].count())
+        files = [f for _, _, found in os.walk(f"{root}/rollups/{r['rollup']}") for f in found if f.endswith(".parquet")]
+        assert len(files) <= r["dates"] + 8
