@@ -187,3 +187,19 @@ def test_phrases_longer_than_the_dictionary(spark):
         found.setdefault(r["query"], []).append(r.track_id)
     assert found == {"one two three four": [1, 0], "ONE two three f": [1, 0], "one t": [2, 1, 0], "two": [2, 1, 0],
                      "abcdefghijklmnopqrst": [3], "three fo": [1, 0]}
+
+
+def tracks_of_one_artist(spark, name, tracks=2000):
+    """Documents made up for the test: tracks that share the artist's name."""
+    return spark.range(tracks).selectExpr(
+        "'track' entity", "id entity_id", "'song' name", f"'{name}' artist_name", "'album' album_title", "'pop' genre_name", "'' bio",
+        "int(id % 100) popularity", "1000 duration_ms")
+
+
+def test_shared_names_are_matched_once(spark):
+    """A made-up name of thirty words, which all tracks share."""
+    from cadenza.operators import search as S
+    name = " ".join(chr(97 + i % 26) * (3 + i // 26) for i in range(30))
+    found = S.fuzzy_track_matches(spark.createDataFrame([(name,)], "query string"), tracks_of_one_artist(spark, name))
+    assert plan_rows(found) < 20_000
+    assert found.count() == 2000 and {tuple(r.matched_fields) for r in found.collect()} == {("artist_name",)}
