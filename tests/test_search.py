@@ -203,3 +203,15 @@ def test_shared_names_are_matched_once(spark):
     found = S.fuzzy_track_matches(spark.createDataFrame([(name,)], "query string"), tracks_of_one_artist(spark, name))
     assert plan_rows(found) < 20_000
     assert found.count() == 2000 and {tuple(r.matched_fields) for r in found.collect()} == {("artist_name",)}
+
+
+def test_queries_of_equal_words_are_ranked_once(spark, monkeypatch):
+    """Sixteen spellings of one query, made up for the test, that all find 2,000 tracks."""
+    from cadenza.operators import search as S
+    stored, store = [], S._materialized
+    monkeypatch.setattr(S, "_materialized", lambda df: stored.append(store(df)) or stored[-1])
+    queries = [sep.join(words) for sep in " -,;" for words in (("Blue", "Moon"), ("moon", "blue"), ("BLUE", "moon"), ("MOON", "Blue"))]
+    found = S.ranked_track_search(spark.createDataFrame([(q,) for q in queries], "query string"), tracks_of_one_artist(spark, "Blue Moon"), 3)
+    rows = found.collect()
+    assert max(df.count() for df in stored) == 2000
+    assert {(r["query"], r["rank"], r.track_id, r.total) for r in rows} == {(q, i + 1, 99 + 100 * i, 2000) for q in queries for i in range(3)}
