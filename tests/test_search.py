@@ -215,3 +215,14 @@ def test_queries_of_equal_words_are_ranked_once(spark, monkeypatch):
     rows = found.collect()
     assert max(df.count() for df in stored) == 2000
     assert {(r["query"], r["rank"], r.track_id, r.total) for r in rows} == {(q, i + 1, 99 + 100 * i, 2000) for q in queries for i in range(3)}
+
+
+def test_common_terms_do_not_store_every_document(spark, monkeypatch):
+    """A made-up name of thirty words, which all tracks share, found by any of its words."""
+    from cadenza.operators import search as S
+    stored, store = [], S._materialized
+    monkeypatch.setattr(S, "_materialized", lambda df: stored.append(store(df)) or stored[-1])
+    name = " ".join(chr(97 + i % 26) * (3 + i // 26) for i in range(30))
+    found = S.multi_entity_search(spark.createDataFrame([(name,), ("aaa",)], "query string"), tracks_of_one_artist(spark, name), 3)
+    assert {(r["query"], r["rank"], r.id) for r in found.collect()} == {(q, i + 1, i) for q in (name, "aaa") for i in range(3)}
+    assert max(df.count() for df in stored) < 2000
