@@ -28,6 +28,8 @@ DIMENSIONS = 16
 ROWS_EACH, LANGUAGES = 400, 200
 #: Share of correctly labelled texts that calibration may reject.
 REJECTED = 0.001
+#: Characters whose n-grams are scored at once.
+PIECE = 1 << 18
 
 
 @dataclass
@@ -76,6 +78,17 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _logits(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Language scores of each text, and whether it has a letter.
+
+    About ``PIECE`` characters are taken at once, which bounds the arrays of their n-grams.
+    """
+    piece = np.cumsum([len(t) for t in texts]) // PIECE
+    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    logits, has = zip(*(_piece_logits(model, texts[a:b]) for a, b in zip(starts, starts[1:])), strict=True)
+    return np.concatenate(logits), np.concatenate(has)
+
+
+def _piece_logits(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     grams, owner, has = ngrams(texts)
     size = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
     sums = [np.bincount(owner, column[grams], len(texts)) / size for column in model.scores.T]

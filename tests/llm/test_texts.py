@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -222,3 +223,19 @@ def test_page_text(spark):
     frame = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert [(r.text, r.n_chars) for r in page_text.extract_text(frame).orderBy("page_id").collect()] == [
         ("A & B\nSome bold words. More\nEnd", 31), ("", 0), ("", 0)]
+
+
+def test_language_scores_take_little_memory():
+    """Texts made up for the test: four million letters in short and long texts."""
+    import tracemalloc
+
+    from cadenza.llm import language
+    model = language.Model(["a", "b"], np.random.default_rng(1).normal(size=(1 << language.BITS, 2)).astype(np.float32), np.zeros(2, np.float32), 1.0, 0.0)
+    texts = ["some words " * n for n in (1, 9000, 0, 20, 18_000)] * 13
+    language._logits(model, texts[:5])
+    tracemalloc.start()
+    scores, has = language._logits(model, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and has.tolist() == [True, True, False, True, True] * 13
+    assert all(np.array_equal(scores[i], language._logits(model, [texts[i]])[0][0]) for i in range(5))
