@@ -217,6 +217,27 @@ def test_queries_of_equal_words_are_ranked_once(spark, monkeypatch):
     assert {(r["query"], r["rank"], r.track_id, r.total) for r in rows} == {(q, i + 1, 99 + 100 * i, 2000) for q in queries for i in range(3)}
 
 
+def test_misspelt_words_are_not_paired_with_every_track(spark, monkeypatch):
+    """Twenty misspellings of one word, made up for the test, that all find 2,000 tracks."""
+    from cadenza.operators import search as S
+    stored, store = [], S._materialized
+    monkeypatch.setattr(S, "_materialized", lambda df: stored.append(store(df)) or stored[-1])
+    queries = ["moonlight" + c for c in "abcdefghijklmnopqrst"]
+    found = S.ranked_track_search(spark.createDataFrame([(q,) for q in queries], "query string"), tracks_of_one_artist(spark, "Moonlight"), 3)
+    assert {(r["query"], r["rank"], r.track_id, r.total) for r in found.collect()} == {(q, i + 1, 99 + 100 * i, 2000) for q in queries for i in range(3)}
+    assert max(df.count() for df in stored) == 2000
+
+
+def test_totals_count_a_track_once(spark):
+    """Made-up tracks whose names hold several words close to the query, in one field or in two."""
+    from cadenza.operators import search as S
+    names = [("Lovers Lover", "Lovely"), ("Lovers", "Sky"), ("Sky", "Lover Lovers"), ("Lover", "Lover"), ("Sky", "Sky"), ("Sky Lovers", "Lovers Sky")]
+    docs = spark.createDataFrame([("track", i, name, artist, "", "", "", i, 1) for i, (name, artist) in enumerate(names)], small_documents(spark).schema)
+    found = S.ranked_track_search(spark.createDataFrame([("lovers",), ("lover",), ("sky lovers",), ("sky",)], "query string"), docs, 2, 1)
+    assert {(r["query"], r["rank"], r.total) for r in found.collect()} == {
+        ("lovers", 2, 5), ("lovers", 3, 5), ("lover", 2, 5), ("lover", 3, 5), ("sky", 2, 4), ("sky", 3, 4)}
+
+
 def test_common_terms_do_not_store_every_document(spark, monkeypatch):
     """A made-up name of thirty words, which all tracks share, found by any of its words."""
     from cadenza.operators import search as S
