@@ -7,8 +7,9 @@ fragments: each fragment counts the shingles a pair shares there, and the
 counts are summed per pair.
 
 Groups are wanted, not all pairs. So texts that share a shingle are first
-compared with one neighbour only. The last round compares texts that met and are
-not connected by then, unless too few of their shingles occur in other groups
+compared with one neighbour only, and where many texts share one, each with the
+likeliest partner outside its group. The last round compares texts that met and
+are not connected by then, unless too few of their shingles occur in other groups
 for any link, or sketches of their sets differ too much. No link between two
 groups is lost, and the pairs inside a group of copies are never listed.
 """
@@ -35,11 +36,15 @@ TOP_RANK = (1 << 20) - 1
 #: Shingles that are counted at once.
 RUN = 1_000_000
 #: Bytes of text whose shingles are worked out at once.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 #: Bits of a sketch.
 BITS = 1024
-#: Pairs that are handed on at once.
-PAIRS = 100_000
+#: Pairs that are gathered before they are handed on.
+PAIRS = 200_000
+#: Texts with a shingle from which on their likeliest partners are compared first.
+CROWD = 8
+#: Tasks over which the shingles of one group of texts are dealt.
+SPREAD = 8
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +113,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["gram", "n", "node", "before_n", "before"])
 
 
-def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(pairs: np.ndarray) -> np.ndarray:
+    """One column for each pair of texts, with the shared shingles of its columns added up."""
+    pairs = pairs[:, np.lexsort(pairs[:2])]
+    heads = np.flatnonzero(np.concatenate([[True], (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0)])[:pairs.shape[1]])
+    common = np.add.reduceat(pairs[5], heads) if len(heads) else pairs[5]
+    return np.vstack([pairs[:5, heads], common])
+
+
+def _likeliest(pairs: np.ndarray) -> np.ndarray:
+    """For each text on either side, the pair that can differ most beyond what its sketches show."""
+    pairs = pairs[:, np.argsort(-pairs[4], kind="stable")]
+    return pairs[:, np.union1d(*(np.unique(side, return_index=True)[1] for side in pairs[:2]))]
+
+
+def _unconnected(batches: Iterator[pa.RecordBatch], likeliest: bool = False) -> Iterator[pa.RecordBatch]:
     """Pairs with different roots that share a shingle and can still be similar; rows come sorted by shingle and length.
 
     All rows are compared with the row before them at the same time, then with the
@@ -116,9 +135,18 @@ def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     enough. A text of a pair shares at most ``most`` shingles with any other group
     if its prefix ends before that of its partner, and two sets differ at least as
     much as their sketches.
+
+    A pair found through several shingles is handed on once if they stand close
+    together. With ``likeliest`` only the best pairs of each text are handed on.
     """
     names = ("gram", "n", "node", "root", "last", "most")
     rows, sketches = np.zeros((len(names), 0), np.int64), np.zeros((0, BITS // 64), np.uint64)
+    pairs, found, waiting = np.zeros((6, 0), np.int64), [], 0
+
+    def handed(pairs: np.ndarray) -> pa.RecordBatch:
+        a, b, n, n_b, _, common = _likeliest(pairs) if likeliest else pairs
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, n, n_b, common)], ["a", "b", "n", "n_b", "common"])
+
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -130,7 +158,10 @@ def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(-1, BITS // 64)
         sketches = np.concatenate([sketches[kept], fresh])
         gram, n, node, root, last, most = rows
-        right, back, found, waiting = np.arange(start, len(gram)), 0, [], 0
+        heads = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+        mixed = np.minimum.reduceat(root, heads) < np.maximum.reduceat(root, heads)
+        right, back = np.flatnonzero(np.repeat(mixed, np.diff(heads, append=len(gram)))), 0
+        right = right[right >= start]
         while len(right):
             back += 1
             right = right[right >= back]
@@ -142,17 +173,23 @@ def _unconnected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  | ((last[left] >= last[right]) & (most[right] >= needed)))
             a, b, needed = right[can], left[can], needed[can]
             apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
-            can = apart <= n[a] + n[b] - 2 * needed
-            found.append((a[can], b[can]))
-            waiting += int(can.sum())
-            if waiting and (waiting >= PAIRS or not len(right)):
-                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-                found, waiting = [], 0
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[a], node[b], n[a], n[b])], ["a", "b", "n", "n_b"])
+            spare = n[a] + n[b] - 2 * needed - apart
+            can = spare >= 0
+            a, b = a[can], b[can]
+            found.append(np.stack([node[a], node[b], n[a], n[b], spare[can], np.ones(len(a), np.int64)]))
+            waiting += len(a)
+            if waiting >= PAIRS:
+                pairs, found, waiting = _gathered(np.hstack([pairs, *found])), [], 0
+                if pairs.shape[1] >= PAIRS // 2:
+                    yield handed(pairs)
+                    pairs = pairs[:, :0]
+    pairs = _gathered(np.hstack([pairs, *found]))
+    if pairs.shape[1]:
+        yield handed(pairs)
 
 
 def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
-    """Similar texts among pairs ``(a, b)`` with set sizes ``n`` and ``n_b``, one row for each shared prefix shingle.
+    """Similar texts among pairs ``(a, b)`` with set sizes ``n`` and ``n_b``; ``common`` adds up to their shared prefix shingles.
 
     Of two prefixes, all shingles up to the earlier end are compared, and after
     it less than 75 percent of a set remain. So a similar pair shares at least
@@ -161,7 +198,7 @@ def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
     """
     needed = f"ceil({PERCENT} * (n + n_b) / {100 + PERCENT})"
     remaining = f"(ceil({PERCENT} * greatest(n, n_b) / 100) - 1)"
-    pairs = stored(met.groupBy("a", "b", "n", "n_b").agg(F.count(F.lit(1)).alias("common"))
+    pairs = stored(met.groupBy("a", "b", "n", "n_b").agg(F.sum("common").alias("common"))
                    .where(f"{part} * common >= {needed} - {remaining}").drop("common"))
     met = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("met", F.lit(True)))
 
@@ -238,7 +275,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                  .sortWithinPartitions("gram", "n", "node")
                  .mapInArrow(_neighbours, "gram long, n long, node long, before_n long, before long"))
     near = met.where(f"100 * before_n >= {PERCENT} * n").select(
-        F.col("node").alias("a"), F.col("before").alias("b"), "n", F.col("before_n").alias("n_b"))
+        F.col("node").alias("a"), F.col("before").alias("b"), "n", F.col("before_n").alias("n_b"), F.lit(1).alias("common"))
     links = stored(_links(near, texts, part=2))
     roots = stored(components(links))
 
@@ -248,15 +285,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = met.select("gram", "n", "node").unionByName(
         met.select("gram", F.col("before_n").alias("n"), F.col("before").alias("node"))).distinct()
     rooted = stored(with_root(members))
-    mixed = stored(rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram"))
-    between = stored(rooted.join(mixed, "gram", "left_semi"))
+    # Shingles of one group of texts mostly have the same first text, which brings them to the same few tasks.
+    mixed = stored(rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("first"),
+                                              F.count(F.lit(1)).alias("texts")).where("low < high").select("gram", "first", "texts"))
+    between = stored(rooted.join(mixed, "gram"))
     # A text can share with other groups these prefix shingles and all that come after its prefix.
     bounds = stored(between.groupBy("node", "n").agg(F.count(F.lit(1)).alias("met"))
                     .select("node", F.expr(f"met + ceil({PERCENT} * n / 100) - 1").alias("most"))
                     .join(sets.select("node", "last", "sketch").dropDuplicates(["node"]), "node"))
-    apart = (with_small(between, bounds, ["node"]).repartition("gram").sortWithinPartitions("gram", "n", "node")
-             .mapInArrow(_unconnected, "a long, b long, n long, n_b long"))
-    roots = stored(components(links.unionByName(_links(apart, texts))))
+
+    def apart(rows: DataFrame, likeliest: bool) -> DataFrame:
+        return (with_small(rows, bounds, ["node"]).repartition("first", F.pmod("gram", F.lit(SPREAD)))
+                .sortWithinPartitions("first", "gram", "n", "node")
+                .mapInArrow(lambda batches: _unconnected(batches, likeliest), "a long, b long, n long, n_b long, common long"))
+
+    crowded = apart(between.where(F.col("texts") >= CROWD), likeliest=True)
+    links = stored(links.unionByName(_links(crowded, texts, part=SPREAD)))
+    roots = stored(components(links))
+    rest = apart(with_root(between.drop("root")), likeliest=False)
+    roots = stored(components(links.unionByName(_links(rest, texts))))
     rows = with_root(sets.select("doc_id", "node", "n_shingles"))
     least = stored(rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))
     return with_small(rows, least, ["root"]).select(

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cadenza.llm import near_duplicates
 
@@ -50,3 +51,27 @@ def test_sketches_never_differ_more_than_the_sets():
             differ = len(np.setxor1d(sets[a], sets[b]))
             assert np.bitwise_count(bits[a] ^ bits[b]).sum() <= differ
     assert np.bitwise_count(bits[2] ^ bits[4]).sum() >= 8
+
+
+def _met(texts: int, grams: int) -> pa.RecordBatch:
+    """Texts of 60 equal shingles, every other one of its own group, with a row for each shared shingle."""
+    gram, node = (x.ravel() for x in np.meshgrid(np.arange(grams), np.arange(texts), indexing="ij"))
+    same = np.zeros_like(node)
+    return pa.RecordBatch.from_pydict({
+        "gram": gram, "n": same + 60, "node": node, "root": np.where(node % 2, node, 0), "last": same, "most": same + 60,
+        "sketch": pa.array([bytes(near_duplicates.BITS // 8)] * len(node), pa.binary())})
+
+
+def test_a_pair_is_handed_on_once_for_all_its_shingles():
+    batch = _met(40, 30)
+    whole = pa.Table.from_batches(near_duplicates._unconnected(iter([batch.slice(0, 500), batch.slice(500)])))
+    pairs = {(a, b): n for a, b, n in zip(*(whole[c].to_pylist() for c in ("a", "b", "common")), strict=True)}
+    root = [x if x % 2 else 0 for x in range(40)]
+    assert pairs == {(b, a): 30 for b in range(40) for a in range(b) if root[a] != root[b]}
+    assert whole.num_rows == len(pairs)
+
+
+def test_likeliest_partners_grow_with_the_texts_and_not_with_their_pairs():
+    found = pa.Table.from_batches(near_duplicates._unconnected(iter([_met(200, 12)]), likeliest=True))
+    assert set(found["a"].to_pylist()) | set(found["b"].to_pylist()) == set(range(200))
+    assert found.num_rows <= 2 * 200
