@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.batches import cut, stored, with_small
+from cadenza.llm.batches import cut, stored, with_small, with_some
 from cadenza.llm.components import components
 from cadenza.llm.shingles import hash_windows, hash_words, text_of
 
@@ -220,7 +220,7 @@ def _links(met: DataFrame, texts: DataFrame, part: int = 1) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "n", "n_b")), pa.array(found, pa.int64())],
                                              ["a", "b", "n", "n_b", "shared"])
 
-    involved = with_small(texts, met, ["node"]).where("met").select("node", "text")
+    involved = with_some(texts, met, ["node"]).where("met").select("node", "text")
     cuts = stored(involved.mapInArrow(fragments, "node long, fragment int, grams array<long>").dropDuplicates(["node", "fragment"]))
     partial = (pairs.join(cuts.withColumnRenamed("node", "a"), "a")
                .join(cuts.withColumnsRenamed({"node": "b", "grams": "grams_b"}), ["b", "fragment"])

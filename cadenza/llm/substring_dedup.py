@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.batches import cut, stored, with_small
+from cadenza.llm.batches import cut, stored, with_small, with_some
 from cadenza.llm.shingles import hash_windows, hash_words, mix, text_of
 
 WINDOW, ANCHOR = 20, 6
+#: Bytes of text whose paths are worked out at once.
+TOGETHER = 1 << 19
 _PLACE = np.uint64((1 << 24) - 1)
 PATHS = "anchor long, doc_id long, tag int, start int, edges array<long>"
 SPANS = "doc_id long, tag int, start int, stop int, from_id long, from_tag int, from_start int"
@@ -138,7 +140,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(_paths, cut(batches, "text"))
+        yield from map(_paths, cut(batches, "text", TOGETHER))
 
     rows = documents.where("doc_id is not null").select("doc_id", F.hash("text").alias("tag"), "text")
     spans = (rows.mapInArrow(paths, PATHS).repartition("anchor")
@@ -155,7 +157,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "tag", "start", "stop", "from_id", "from_tag", "start + shift as from_start", "stop - start as size"))
     wanted = stored(spans.select(*PASSAGE).distinct().groupBy(F.col("from_id").alias("doc_id"), F.col("from_tag").alias("tag"))
                     .agg(F.collect_list(F.struct("from_start", "size")).alias("wanted")))
-    passages = stored(with_small(rows, wanted, ["doc_id", "tag"]).where("wanted is not null").select("doc_id", "tag", "text", "wanted")
+    passages = stored(with_some(rows, wanted, ["doc_id", "tag"]).where("wanted is not null").select("doc_id", "tag", "text", "wanted")
                       .mapInArrow(_passages, "from_id long, from_tag int, from_start int, size int, digest binary").dropDuplicates(PASSAGE))
     return with_small(spans, passages, PASSAGE).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "stop", "digest")).alias("spans"))
 
@@ -189,7 +191,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     added = ["n_words", "n_removed", "kept_sha256"]
     documents = documents.drop(*added)
     spans = stored(repeated_spans(documents)).withColumnsRenamed({"tag": "_tag", "spans": "_spans"})
-    joined = with_small(documents.withColumn("_tag", F.hash("text")), spans, ["doc_id", "_tag"])
+    joined = with_some(documents.withColumn("_tag", F.hash("text")), spans, ["doc_id", "_tag"])
     names = documents.columns
     rows = joined.select(*names, "_spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
